@@ -169,6 +169,56 @@ def export_flat_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_text(spark, path, [n for n, _ in GOLD_COLUMNS])
 
 
+def gold_partitioned_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the flat report partitioned by transaction month; rows and exact amount per month written."""
+    result = stored_run(spark, folder, "gold-month")
+    path = f"{result.warehouse.root}/gold/movimento_flat_by_month"
+    gold = result.gold().withColumn("mes", F.date_format(F.col("data_movimento").cast("date"), "yyyy-MM"))
+    gold.repartition("mes").write.mode("overwrite").partitionBy("mes").parquet(path)
+    schema = result.gold().schema.add("mes", "string")
+    stored = spark.read.schema(schema).parquet(path)
+    return stored.groupBy("mes").agg(
+        F.count(F.lit(1)).cast("bigint").alias("linhas"),
+        F.sum("vlr_transacao_movimento").cast("decimal(20,2)").alias("valor_total"),
+    )
+
+
+def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows (and, for transactions, amounts) per entity across raw, bronze, silver and gold after one run."""
+    result = stored_run(spark, folder, "reconcile")
+    raw = read_all_raw(spark, folder)
+    wh = result.warehouse
+    gold = wh.read(GOLD_FLAT).agg(
+        F.count(F.lit(1)).alias("linhas_gold"), F.sum("vlr_transacao_movimento").alias("total_gold")
+    )
+    frames = []
+    for e in ENTITIES:
+        verdicts = result.verdicts[e.name].agg(
+            F.count(F.lit(1)).alias("arquivos"), F.count_if("aceito").alias("arquivos_aceitos"),
+            F.sum("linhas").alias("linhas_brutas"),
+        )
+        b = wh.read(e.bronze_table)
+        s = wh.read(f"silver.{e.name}")
+        is_tx = e.name == "movimento"
+        row = verdicts.select(
+            F.lit(e.name).alias("entidade"),
+            F.coalesce(F.col("linhas_brutas"), F.lit(0)).cast("bigint").alias("linhas_brutas"),
+            F.col("arquivos").cast("bigint"),
+            F.col("arquivos_aceitos").cast("bigint"),
+            F.lit(b.agg(F.count(F.lit(1))).scalar()).cast("bigint").alias("linhas_bronze"),
+            F.lit(s.agg(F.count(F.lit(1))).scalar()).cast("bigint").alias("linhas_silver"),
+            (F.lit(gold.select("linhas_gold").scalar()) if is_tx else F.lit(None)).cast("bigint").alias("linhas_gold"),
+            (F.lit(b.agg(F.sum("vlr_transacao")).scalar()) if is_tx else F.lit(None)).cast("decimal(20,2)").alias("total_bronze"),
+            (F.lit(s.agg(F.sum("vlr_transacao")).scalar()) if is_tx else F.lit(None)).cast("decimal(20,2)").alias("total_silver"),
+            (F.lit(gold.select("total_gold").scalar()) if is_tx else F.lit(None)).cast("decimal(20,2)").alias("total_gold"),
+        )
+        frames.append(row)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 # -- reference SQL (DuckDB over the raw tables registered under their names) --
 _PREFIX = "WITH " + BRONZE_STATE_SQL + "," + SILVER_TABLES_SQL
 
@@ -213,3 +263,33 @@ JOIN silver_associado m ON m.id = a.id_associado
 GOLD_FLAT_APPEND_RUNS_SQL = (
     "SELECT * FROM (" + GOLD_FLAT_TRANSACTIONS_SQL + ") UNION ALL SELECT * FROM (" + GOLD_FLAT_TRANSACTIONS_SQL + ")"
 )
+
+GOLD_PARTITIONED_BY_MONTH_SQL = """
+SELECT strftime(data_movimento, '%Y-%m') AS mes, count(*)::BIGINT AS linhas,
+       sum(vlr_transacao_movimento)::DECIMAL(20,2) AS valor_total
+FROM (""" + GOLD_FLAT_TRANSACTIONS_SQL + """) GROUP BY ALL"""
+
+LAYER_RECONCILIATION_SQL = _PREFIX + """,
+gold AS (SELECT t.vlr_transacao FROM silver_movimento t JOIN silver_cartao c ON c.id = t.id_cartao
+         JOIN silver_conta a ON a.id = c.id_conta JOIN silver_associado m ON m.id = a.id_associado),
+f AS (SELECT tabela_carga, count(*) AS arquivos, count(*) FILTER (WHERE motivo IS NULL) AS aceitos, sum(linhas) AS linhas
+      FROM file_verdicts GROUP BY tabela_carga)
+SELECT 'associado' AS entidade, (SELECT linhas FROM f WHERE tabela_carga = 'bronze.associado')::BIGINT AS linhas_brutas,
+       (SELECT arquivos FROM f WHERE tabela_carga = 'bronze.associado')::BIGINT AS arquivos,
+       (SELECT aceitos FROM f WHERE tabela_carga = 'bronze.associado')::BIGINT AS arquivos_aceitos,
+       (SELECT count(*) FROM bronze_associado)::BIGINT AS linhas_bronze, (SELECT count(*) FROM silver_associado)::BIGINT AS linhas_silver,
+       NULL::BIGINT AS linhas_gold, NULL::DECIMAL(20,2) AS total_bronze, NULL::DECIMAL(20,2) AS total_silver, NULL::DECIMAL(20,2) AS total_gold
+UNION ALL
+SELECT 'conta', (SELECT linhas FROM f WHERE tabela_carga = 'bronze.conta'), (SELECT arquivos FROM f WHERE tabela_carga = 'bronze.conta'),
+       (SELECT aceitos FROM f WHERE tabela_carga = 'bronze.conta'),
+       (SELECT count(*) FROM bronze_conta), (SELECT count(*) FROM silver_conta), NULL, NULL, NULL, NULL
+UNION ALL
+SELECT 'cartao', (SELECT linhas FROM f WHERE tabela_carga = 'bronze.cartao'), (SELECT arquivos FROM f WHERE tabela_carga = 'bronze.cartao'),
+       (SELECT aceitos FROM f WHERE tabela_carga = 'bronze.cartao'),
+       (SELECT count(*) FROM bronze_cartao), (SELECT count(*) FROM silver_cartao), NULL, NULL, NULL, NULL
+UNION ALL
+SELECT 'movimento', (SELECT linhas FROM f WHERE tabela_carga = 'bronze.movimento'), (SELECT arquivos FROM f WHERE tabela_carga = 'bronze.movimento'),
+       (SELECT aceitos FROM f WHERE tabela_carga = 'bronze.movimento'),
+       (SELECT count(*) FROM bronze_movimento), (SELECT count(*) FROM silver_movimento),
+       (SELECT count(*) FROM gold), (SELECT sum(vlr_transacao) FROM bronze_movimento),
+       (SELECT sum(vlr_transacao) FROM silver_movimento), (SELECT sum(vlr_transacao) FROM gold)"""

@@ -139,3 +139,30 @@ def bronze_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Bronze tables of a full load from empty storage, as lazy DataFrames (with nome_arquivo)."""
     return {e.name: bronze_plan.bronze_state(raw[e.name], e) for e in ENTITIES}
 
+
+
+def resume_load(
+    spark: SparkSession,
+    raw: dict[str, DataFrame],
+    wh: Warehouse,
+    as_of: dt.datetime | str | None = None,
+    load_time: dt.datetime | None = None,
+) -> DataFrame:
+    """Restart the bronze load on stored state: apply only files absent from the stored log.
+
+    Unlogged files apply in name order on top of what the logged files left
+    (an old file found late overwrites newer versions of its keys); accepted
+    ones get log ids above the stored maximum.  Silver and gold are then
+    refreshed.  Returns one row per file this run processed: tabela_carga,
+    nome_arquivo, linhas, aceito.
+    """
+    result = RunResult(wh)
+    wh.create_layers()
+    load_all_bronze(wh, raw, load_time or run_started(), result, skip_logged=True)
+    refresh_silver(wh, as_of_literal(as_of), result)
+    publish_gold(wh)
+    report = None
+    for e in ENTITIES:
+        v = result.verdicts[e.name].select("tabela_carga", FILE_COLUMN, "linhas", "aceito")
+        report = v if report is None else report.unionByName(v)
+    return report
