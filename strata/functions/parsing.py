@@ -23,17 +23,23 @@ YMD_SPACE = r"\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 YMD_ISO = r"\A(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})\z"
 DMY_SPACE = r"\A(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})\z"
 
-_FIELDS_YMD = ("year", "month", "day", "hour", "minute", "second")
-_FIELDS_DMY = ("day", "month", "year", "hour", "minute", "second")
+# 1-based start of each field in the fixed-width layouts above.
+_POSITIONS_YMD = {"year": (1, 4), "month": (6, 2), "day": (9, 2), "hour": (12, 2), "minute": (15, 2), "second": (18, 2)}
+_POSITIONS_DMY = {"day": (1, 2), "month": (4, 2), "year": (7, 4), "hour": (12, 2), "minute": (15, 2), "second": (18, 2)}
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _parse(c: str | Column, pattern: str, fields: tuple[str, ...]) -> Column:
+def _parse(c: str | Column, pattern: str, positions: dict[str, tuple[int, int]]) -> Column:
+    """Validate the whole text against ``pattern`` once, then read fields at fixed positions.
+
+    The full match pins every field to its position, so cheap substrings
+    replace per-field regex extraction.
+    """
     col = _col(c)
-    part = {name: F.regexp_extract(col, pattern, i + 1).try_cast("int") for i, name in enumerate(fields)}
+    part = {name: F.substring(col, pos, length).try_cast("int") for name, (pos, length) in positions.items()}
     ts = F.try_make_timestamp_ntz(
         part["year"], part["month"], part["day"], part["hour"], part["minute"], part["second"]
     )
@@ -44,17 +50,17 @@ def _parse(c: str | Column, pattern: str, fields: tuple[str, ...]) -> Column:
 
 def parse_ymd_datetime(c: str | Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``; anything else is NULL."""
-    return _parse(c, YMD_SPACE, _FIELDS_YMD)
+    return _parse(c, YMD_SPACE, _POSITIONS_YMD)
 
 
 def parse_iso_datetime(c: str | Column) -> Column:
     """ISO local date-time, ``yyyy-MM-ddTHH:mm:ss`` or with a space, to ``timestamp_ntz``."""
-    return _parse(c, YMD_ISO, _FIELDS_YMD)
+    return _parse(c, YMD_ISO, _POSITIONS_YMD)
 
 
 def parse_dmy_datetime(c: str | Column) -> Column:
     """Day-first ``dd/MM/yyyy HH:mm:ss`` text to ``timestamp_ntz`` with its time of day."""
-    return _parse(c, DMY_SPACE, _FIELDS_DMY)
+    return _parse(c, DMY_SPACE, _POSITIONS_DMY)
 
 
 def parse_dmy_date(c: str | Column) -> Column:

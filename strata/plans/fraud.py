@@ -118,6 +118,6 @@ def score(tx: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
 def transaction_fraud_scoring(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Risk score for every valid transaction of one run, with the features behind it."""
     raw = read_all_raw(spark, folder)
-    s = pipeline.kept_tables(spark, raw, as_of)
+    s = pipeline.silver_snapshot(spark, raw, as_of)
     tx = valid_transactions_with_time(raw["movimento"], s["cartao"], as_of_literal(as_of))
     return score(tx, s["cartao"], s["conta"])

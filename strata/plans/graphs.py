@@ -50,8 +50,8 @@ def connected_components(edges: DataFrame, wh: Warehouse, max_rounds: int = 100)
 
 def shared_card_member_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Members in groups of two or more linked by cards on others' accounts: group (smallest id) and size."""
-    s = pipeline.kept_tables(spark, read_all_raw(spark, folder))
     wh = Warehouse(spark, new_run_folder(spark, "groups"))
+    s = pipeline.silver_snapshot(spark, read_all_raw(spark, folder), wh=wh)
     edges = wh.stage("links", member_links(s["conta"], s["cartao"]))
     labels = connected_components(edges, wh)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("tamanho"))

@@ -12,6 +12,7 @@ plain Parquet table).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,7 @@ class Warehouse:
         self.buckets = buckets
         self.tables = tables if tables is not None else default_tables()
         self._stages = 0
+        self._known_empty: set[str] = set()
 
     # -- layout -----------------------------------------------------------
     def path(self, table: str) -> str:
@@ -85,20 +87,35 @@ class Warehouse:
             return False
 
     def create_layers(self) -> None:
-        """Create every layer table that does not exist yet, empty; existing tables are untouched."""
-        for name, d in self.tables.items():
-            if not self.exists(name):
-                empty = self.spark.createDataFrame([], self._stored_schema(d))
-                writer = empty.write.mode("errorifexists")
-                if d.keyed:
-                    writer = writer.partitionBy(BUCKET)
-                writer.parquet(self.path(name))
+        """Create every layer table that does not exist yet, empty; existing tables are untouched.
+
+        The empty tables are independent writes, so they run as concurrent jobs.
+        """
+        missing = [name for name in self.tables if not self.exists(name)]
+        if missing:
+            with ThreadPoolExecutor(max_workers=min(8, len(missing))) as pool:
+                list(pool.map(self._create_empty, missing))
+
+    def _create_empty(self, table: str) -> None:
+        d = self.tables[table]
+        writer = self.spark.createDataFrame([], self._stored_schema(d)).write.mode("ignore")
+        if d.keyed:
+            writer = writer.partitionBy(BUCKET)
+        writer.parquet(self.path(table))
+        self._known_empty.add(table)
 
     # -- reads ------------------------------------------------------------
-    def read(self, table: str) -> DataFrame:
+    def _read_stored(self, table: str) -> DataFrame:
+        """The stored rows (with the bucket column of keyed tables); a table not created yet reads as empty."""
         d = self.tables[table]
-        df = self.spark.read.schema(self._stored_schema(d)).parquet(self.path(table))
-        return df.select(*d.schema.fieldNames())
+        schema = self._stored_schema(d)
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(table))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
+    def read(self, table: str) -> DataFrame:
+        return self._read_stored(table).select(*self.tables[table].schema.fieldNames())
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate result once and read it back, cutting its lineage.
@@ -128,12 +145,12 @@ class Warehouse:
         touched = [r[BUCKET] for r in staged.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        current = self.spark.read.schema(self._stored_schema(d)).parquet(self.path(table))
-        current = current.filter(F.col(BUCKET).isin(touched))
+        current = self._read_stored(table).filter(F.col(BUCKET).isin(touched))
         merged = merge_upsert(current, staged, key)
         self._write_buckets(table, merged)
 
     def _write_buckets(self, table: str, df: DataFrame) -> None:
+        self._known_empty.discard(table)
         (
             df.repartition(BUCKET)
             .write.mode("overwrite")
@@ -144,11 +161,13 @@ class Warehouse:
 
     def replace_keyed(self, table: str, rows: DataFrame) -> None:
         """Replace a keyed table's whole content (used when loading into empty storage)."""
+        self._known_empty.discard(table)
         d = self.tables[table]
         df = self._bucket(rows.select(*d.schema.fieldNames()), list(d.key))
         df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path(table))
 
     def overwrite(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        self._known_empty.discard(table)
         d = self.tables[table]
         w = df.select(*d.schema.fieldNames()).write.mode("overwrite")
         if partition_by:
@@ -156,8 +175,11 @@ class Warehouse:
         w.parquet(self.path(table))
 
     def append(self, table: str, df: DataFrame) -> None:
+        self._known_empty.discard(table)
         d = self.tables[table]
         df.select(*d.schema.fieldNames()).write.mode("append").parquet(self.path(table))
 
     def is_empty(self, table: str) -> bool:
+        if table in self._known_empty or not self.exists(table):
+            return True
         return self.read(table).limit(1).count() == 0

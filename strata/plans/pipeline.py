@@ -32,6 +32,7 @@ class RunResult:
     verdicts: dict[str, DataFrame] = field(default_factory=dict)
     kept: dict[str, DataFrame] = field(default_factory=dict)
     log_rows: list[DataFrame] = field(default_factory=list)
+    hot_cards: list = field(default_factory=list)
 
     def gold(self) -> DataFrame:
         return self.warehouse.read(GOLD_FLAT)
@@ -52,9 +53,12 @@ def load_all_bronze(
     result: RunResult,
     skip_logged: bool = False,
 ) -> None:
-    """The four bronze loads, parents first, each followed by its load-log rows.
+    """The four bronze loads, parents first, then one load-log row per accepted file.
 
-    With ``skip_logged`` only files absent from the stored log are read.
+    Log ids follow load order (entity, then file name).  The log is written
+    once the loads succeed: a load that fails leaves the files of the loads
+    before it unlogged, and applying them again on restart gives the same
+    state.  With ``skip_logged`` only files absent from the stored log are read.
     """
     logged = wh.read(LOAD_LOG).select(FILE_COLUMN).distinct() if skip_logged else None
     for spec in ENTITIES:
@@ -65,30 +69,50 @@ def load_all_bronze(
         verdicts = wh.stage(f"verdicts-{spec.name}", file_verdicts(rows, spec))
         bronze_plan.load_bronze(wh, rows, spec, verdicts, from_empty=wh.is_empty(table))
         result.verdicts[spec.name] = verdicts
-        result.log_rows.append(bronze_plan.append_log(wh, verdicts, load_time))
+    every = None
+    for spec in ENTITIES:
+        v = result.verdicts[spec.name]
+        every = v if every is None else every.unionByName(v)
+    result.log_rows.append(bronze_plan.append_log(wh, every, load_time))
 
 
 def refresh_silver(wh: Warehouse, as_of: Column, result: RunResult) -> None:
-    """Clean all of stored bronze with this run's kept parents and upsert each silver table."""
+    """Clean all of stored bronze with this run's kept parents and upsert each silver table.
+
+    Children are checked against the parents kept in this run, never against
+    stored silver, which may still hold versions that fail today.  When a
+    silver table is empty the kept rows are written to it directly and read
+    back from there; otherwise they are staged first and upserted.
+    """
     b = {e.name: wh.read(e.bronze_table) for e in ENTITIES}
     hot = hot_keys(b["movimento"], "id_cartao")
-    m = wh.stage("kept-associado", silver_plan.clean_members(b["associado"]))
-    a = wh.stage("kept-conta", silver_plan.clean_accounts(b["conta"], m, as_of))
-    c = wh.stage("kept-cartao", silver_plan.clean_cards(b["cartao"], m, a))
-    t = wh.stage("kept-movimento", silver_plan.clean_transactions(b["movimento"], c, as_of, hot))
-    for name, kept in (("associado", m), ("conta", a), ("cartao", c), ("movimento", t)):
+    result.hot_cards = hot
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
         table = f"silver.{name}"
         if wh.is_empty(table):
-            wh.replace_keyed(table, kept)
+            wh.replace_keyed(table, rows)
+            kept = wh.read(table)
         else:
+            kept = wh.stage(f"kept-{name}", rows)
             wh.upsert(table, kept)
         result.kept[name] = kept
+        return kept
 
+    m = keep("associado", silver_plan.clean_members(b["associado"]))
+    a = keep("conta", silver_plan.clean_accounts(b["conta"], m, as_of))
+    c = keep("cartao", silver_plan.clean_cards(b["cartao"], m, a))
+    keep("movimento", silver_plan.clean_transactions(b["movimento"], c, as_of, hot))
 
-def publish_gold(wh: Warehouse, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
-    """Rebuild the flat report from stored silver; ``append`` keeps earlier reports (N runs, N copies)."""
+
+def publish_gold(wh: Warehouse, mode: str = "overwrite", partition_by: Sequence[str] = (),
+                 hot_cards: Sequence | None = None) -> None:
+    """Rebuild the flat report from stored silver; ``append`` keeps earlier reports (N runs, N copies).
+
+    ``hot_cards`` may pass the heavy card ids already found for this run.
+    """
     s = {e.name: wh.read(f"silver.{e.name}") for e in ENTITIES}
-    hot = hot_keys(s["movimento"], "id_cartao")
+    hot = list(hot_cards) if hot_cards is not None else hot_keys(s["movimento"], "id_cartao")
     flat = gold_plan.flat_transactions(s["associado"], s["conta"], s["cartao"], s["movimento"], hot)
     if mode == "overwrite":
         wh.overwrite(GOLD_FLAT, flat, partition_by)
@@ -116,7 +140,7 @@ def run(
     wh.create_layers()
     load_all_bronze(wh, raw, load_time or run_started(), result, skip_logged=skip_logged)
     refresh_silver(wh, as_of_literal(as_of), result)
-    publish_gold(wh, gold_mode)
+    publish_gold(wh, gold_mode, hot_cards=result.hot_cards)
     if export_path is not None:
         export_csv(wh.read(GOLD_FLAT), export_path, single_file=single_file)
     return result
@@ -160,9 +184,35 @@ def resume_load(
     wh.create_layers()
     load_all_bronze(wh, raw, load_time or run_started(), result, skip_logged=True)
     refresh_silver(wh, as_of_literal(as_of), result)
-    publish_gold(wh)
+    publish_gold(wh, hot_cards=result.hot_cards)
     report = None
     for e in ENTITIES:
         v = result.verdicts[e.name].select("tabela_carga", FILE_COLUMN, "linhas", "aceito")
         report = v if report is None else report.unionByName(v)
     return report
+
+
+def silver_snapshot(
+    spark: SparkSession,
+    raw: dict[str, DataFrame],
+    as_of: dt.datetime | str | None = None,
+    wh: Warehouse | None = None,
+) -> dict[str, DataFrame]:
+    """Silver tables of one run from empty storage, each staged once under the run folder.
+
+    The bronze states and each kept set are written as they are computed, so
+    every later report scans four small tables instead of re-planning the
+    whole lineage (which would repeat the member and account subtrees in
+    every join), and a lost executor recomputes from staged files.
+    """
+    from strata.session import new_run_folder
+
+    wh = wh or Warehouse(spark, new_run_folder(spark, "snapshot"))
+    run_time = as_of_literal(as_of)
+    b = {e.name: wh.stage(f"bronze-{e.name}", bronze_plan.bronze_state(raw[e.name], e)) for e in ENTITIES}
+    hot = hot_keys(b["movimento"], "id_cartao")
+    m = wh.stage("silver-associado", silver_plan.clean_members(b["associado"]))
+    a = wh.stage("silver-conta", silver_plan.clean_accounts(b["conta"], m, run_time))
+    c = wh.stage("silver-cartao", silver_plan.clean_cards(b["cartao"], m, a))
+    t = wh.stage("silver-movimento", silver_plan.clean_transactions(b["movimento"], c, run_time, hot))
+    return {"associado": m, "conta": a, "cartao": c, "movimento": t, "_bronze": b, "_hot": hot}
