@@ -11,6 +11,7 @@ plain Parquet table).
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -66,7 +67,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.buckets = buckets
         self.tables = tables if tables is not None else default_tables()
-        self._stages = 0
+        self._stage_ids = itertools.count(1)
         self._known_empty: set[str] = set()
 
     # -- layout -----------------------------------------------------------
@@ -123,8 +124,7 @@ class Warehouse:
         Reused intermediates are computed once, and a lost executor recomputes
         from the staged files rather than from the raw deliveries.
         """
-        self._stages += 1
-        path = f"{self.root}/_stage/{self._stages:04d}-{name}"
+        path = f"{self.root}/_stage/{next(self._stage_ids):04d}-{name}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -11,6 +11,7 @@ built from stored silver.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -53,22 +54,29 @@ def load_all_bronze(
     result: RunResult,
     skip_logged: bool = False,
 ) -> None:
-    """The four bronze loads, parents first, then one load-log row per accepted file.
-
-    Log ids follow load order (entity, then file name).  The log is written
-    once the loads succeed: a load that fails leaves the files of the loads
-    before it unlogged, and applying them again on restart gives the same
-    state.  With ``skip_logged`` only files absent from the stored log are read.
+    """The four bronze loads, then one load-log row per accepted file.
+
+    The loads touch different tables, so they run as concurrent Spark jobs
+    and share the cluster's cores; if any fails the stage raises once all
+    have finished and nothing is logged.  Log ids follow load order (parents
+    first, then file name).  A load that succeeded next to a failed one stays
+    unlogged, and applying its files again on restart gives the same state.
+    With ``skip_logged`` only files absent from the stored log are read.
     """
     logged = wh.read(LOAD_LOG).select(FILE_COLUMN).distinct() if skip_logged else None
-    for spec in ENTITIES:
+
+    def load(spec) -> DataFrame:
         rows = raw[spec.name]
         if logged is not None:
             rows = rows.join(logged, FILE_COLUMN, "left_anti")
-        table = spec.bronze_table
         verdicts = wh.stage(f"verdicts-{spec.name}", file_verdicts(rows, spec))
-        bronze_plan.load_bronze(wh, rows, spec, verdicts, from_empty=wh.is_empty(table))
-        result.verdicts[spec.name] = verdicts
+        bronze_plan.load_bronze(wh, rows, spec, verdicts, from_empty=wh.is_empty(spec.bronze_table))
+        return verdicts
+
+    with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
+        futures = [pool.submit(load, spec) for spec in ENTITIES]
+    for spec, future in zip(ENTITIES, futures):
+        result.verdicts[spec.name] = future.result()
     every = None
     for spec in ENTITIES:
         v = result.verdicts[spec.name]
@@ -198,21 +206,22 @@ def silver_snapshot(
     as_of: dt.datetime | str | None = None,
     wh: Warehouse | None = None,
 ) -> dict[str, DataFrame]:
-    """Silver tables of one run from empty storage, each staged once under the run folder.
-
-    The bronze states and each kept set are written as they are computed, so
-    every later report scans four small tables instead of re-planning the
-    whole lineage (which would repeat the member and account subtrees in
-    every join), and a lost executor recomputes from staged files.
+    """Silver tables of one run from empty storage, for reports.
+
+    The kept members, accounts and cards are staged (written once) because
+    every later join reuses them and they are small next to the
+    transactions; without staging, each join would re-plan their whole
+    lineage.  Silver transactions stay a lazy plan over the raw deliveries,
+    read once by each report, so their columns are pruned for what that
+    report needs.  ``_bronze`` holds the lazy bronze states.
     """
     from strata.session import new_run_folder
 
     wh = wh or Warehouse(spark, new_run_folder(spark, "snapshot"))
     run_time = as_of_literal(as_of)
-    b = {e.name: wh.stage(f"bronze-{e.name}", bronze_plan.bronze_state(raw[e.name], e)) for e in ENTITIES}
-    hot = hot_keys(b["movimento"], "id_cartao")
+    b = {e.name: bronze_plan.bronze_state(raw[e.name], e) for e in ENTITIES}
     m = wh.stage("silver-associado", silver_plan.clean_members(b["associado"]))
     a = wh.stage("silver-conta", silver_plan.clean_accounts(b["conta"], m, run_time))
     c = wh.stage("silver-cartao", silver_plan.clean_cards(b["cartao"], m, a))
-    t = wh.stage("silver-movimento", silver_plan.clean_transactions(b["movimento"], c, run_time, hot))
-    return {"associado": m, "conta": a, "cartao": c, "movimento": t, "_bronze": b, "_hot": hot}
+    t = silver_plan.clean_transactions(b["movimento"], c, run_time)
+    return {"associado": m, "conta": a, "cartao": c, "movimento": t, "_bronze": b}
