@@ -12,6 +12,8 @@ after at most (longest shortest path) rounds.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +32,15 @@ def member_links(accounts: DataFrame, cards: DataFrame) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, wh: Warehouse, max_rounds: int = 100) -> DataFrame:
-    """(node, label) where label is the smallest node id of the node's component; only nodes with edges."""
+def connected_components(edges: DataFrame, wh: Warehouse) -> DataFrame:
+    """(node, label) where label is the smallest node id of the node's component; only nodes with edges.
+
+    Every round lowers at least one label or ends the loop, so it stops after
+    at most (longest shortest path) rounds; there is no round cap that could
+    cut a long chain short.
+    """
     labels = wh.stage("cc-labels-0", edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for i in range(1, max_rounds + 1):
+    for i in itertools.count(1):
         offered = edges.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
             F.col("dst").alias("node"), "label"
         )
@@ -45,7 +52,7 @@ def connected_components(edges: DataFrame, wh: Warehouse, max_rounds: int = 100)
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    return labels
 
 
 def shared_card_member_groups(spark: SparkSession, folder: str) -> DataFrame:

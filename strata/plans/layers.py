@@ -57,15 +57,23 @@ def default_tables() -> dict[str, TableDef]:
 
 
 class Warehouse:
-    """Layer tables stored by path under ``root``; ``buckets`` sizes the key partitioning.
+    """Layer tables stored by path under ``root``; ``buckets`` sizes the key partitioning of new tables.
 
-    Pick ``buckets`` so one bucket of the largest table is a few hundred MB.
+    Pick ``buckets`` so one bucket of the largest table is a few hundred MB;
+    by default it follows the session's shuffle partitions (at least 16).  A
+    keyed table records its bucket count when it is first written and keeps
+    it for life, because an upsert only looks for a key in the bucket the key
+    hashes to.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16, tables: dict[str, TableDef] | None = None):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None,
+                 tables: dict[str, TableDef] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        if buckets is None:
+            buckets = max(16, int(spark.conf.get("spark.sql.shuffle.partitions", "16")))
         self.buckets = buckets
+        self._table_buckets: dict[str, int] = {}
         self.tables = tables if tables is not None else default_tables()
         self._stage_ids = itertools.count(1)
         self._known_empty: set[str] = set()
@@ -103,6 +111,8 @@ class Warehouse:
         if d.keyed:
             writer = writer.partitionBy(BUCKET)
         writer.parquet(self.path(table))
+        if d.keyed:
+            self._record_buckets(table)
         self._known_empty.add(table)
 
     # -- reads ------------------------------------------------------------
@@ -129,9 +139,30 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(path)
 
     # -- writes -----------------------------------------------------------
-    def _bucket(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
+    def _buckets_path(self, table: str) -> str:
+        # Names starting with "_" are skipped by Parquet table reads.
+        return f"{self.path(table)}/_buckets"
+
+    def bucket_count(self, table: str) -> int:
+        """The bucket count a keyed table was created with (the warehouse default for a new table)."""
+        if table not in self._table_buckets:
+            try:
+                stored = self.spark.read.schema("buckets int").json(self._buckets_path(table)).first()
+            except AnalysisException:
+                stored = None
+            self._table_buckets[table] = stored[0] if stored else self.buckets
+        return self._table_buckets[table]
+
+    def _record_buckets(self, table: str) -> None:
+        count = self.bucket_count(table)
+        self.spark.createDataFrame([(count,)], "buckets int").coalesce(1).write.mode("overwrite").json(
+            self._buckets_path(table)
+        )
+
+    def _bucket(self, df: DataFrame, table: str) -> DataFrame:
+        key = self.tables[table].key
         h = F.xxhash64(*[F.col(k) for k in key])
-        return df.withColumn(BUCKET, F.pmod(h, F.lit(self.buckets)).cast("int"))
+        return df.withColumn(BUCKET, F.pmod(h, F.lit(self.bucket_count(table))).cast("int"))
 
     def upsert(self, table: str, batch: DataFrame) -> None:
         """Insert new keys and replace matched rows whole; nothing is deleted.
@@ -141,7 +172,7 @@ class Warehouse:
         """
         d = self.tables[table]
         key = list(d.key)
-        staged = self.stage(f"{table}-batch", self._bucket(batch.select(*d.schema.fieldNames()), key))
+        staged = self.stage(f"{table}-batch", self._bucket(batch.select(*d.schema.fieldNames()), table))
         touched = [r[BUCKET] for r in staged.select(BUCKET).distinct().collect()]
         if not touched:
             return
@@ -163,8 +194,9 @@ class Warehouse:
         """Replace a keyed table's whole content (used when loading into empty storage)."""
         self._known_empty.discard(table)
         d = self.tables[table]
-        df = self._bucket(rows.select(*d.schema.fieldNames()), list(d.key))
+        df = self._bucket(rows.select(*d.schema.fieldNames()), table)
         df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path(table))
+        self._record_buckets(table)
 
     def overwrite(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self._known_empty.discard(table)
