@@ -185,7 +185,7 @@ def gold_partitioned_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Rows (and, for transactions, amounts) per entity across raw, bronze, silver and gold after one run."""
-    result = stored_run(spark, folder, "reconcile")
+    result = stored_run(spark, folder, "reconcile", keep_stages=True)
     raw = read_all_raw(spark, folder)
     wh = result.warehouse
     gold = wh.read(GOLD_FLAT).agg(

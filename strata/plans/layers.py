@@ -12,6 +12,7 @@ plain Parquet table).
 from __future__ import annotations
 
 import itertools
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -76,6 +77,7 @@ class Warehouse:
         self._table_buckets: dict[str, int] = {}
         self.tables = tables if tables is not None else default_tables()
         self._stage_ids = itertools.count(1)
+        self._session = uuid.uuid4().hex[:12]
         self._known_empty: set[str] = set()
 
     # -- layout -----------------------------------------------------------
@@ -134,10 +136,19 @@ class Warehouse:
         Reused intermediates are computed once, and a lost executor recomputes
         from the staged files rather than from the raw deliveries.
         """
-        path = f"{self.root}/_stage/{next(self._stage_ids):04d}-{name}"
+        path = f"{self.root}/_stage/{self._session}/{next(self._stage_ids):04d}-{name}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def drop_stages(self) -> None:
+        """Delete the intermediates this warehouse object staged; nothing else is touched.
+
+        Only call it once no DataFrame that reads a staged result is still needed.
+        """
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_stage/{self._session}")
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+
     # -- writes -----------------------------------------------------------
     def _buckets_path(self, table: str) -> str:
         # Names starting with "_" are skipped by Parquet table reads.

@@ -140,8 +140,13 @@ def run(
     single_file: bool = False,
     load_time: dt.datetime | None = None,
     skip_logged: bool = False,
+    keep_stages: bool = False,
 ) -> RunResult:
-    """Create layers, load bronze with the log, refresh silver, publish gold, export CSV."""
+    """Create layers, load bronze with the log, refresh silver, publish gold, export CSV.
+
+    The run's staged intermediates are deleted at the end unless
+    ``keep_stages`` is set (``RunResult.verdicts`` and ``kept`` read them).
+    """
     from strata.sinks.csv import export_csv
 
     result = RunResult(wh)
@@ -151,6 +156,8 @@ def run(
     publish_gold(wh, gold_mode, hot_cards=result.hot_cards)
     if export_path is not None:
         export_csv(wh.read(GOLD_FLAT), export_path, single_file=single_file)
+    if not keep_stages:
+        wh.drop_stages()
     return result
 
 

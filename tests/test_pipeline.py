@@ -120,7 +120,7 @@ def test_a_defective_file_changes_nothing(spark, bad_row):
     before = sorted(map(tuple, wh.read("bronze.associado").collect()), key=repr)
     rows = [(1, "changed", "changed", 1, "changed@example.com"), bad_row]
     second = deliveries(spark, "202402010000_000", members=rows, accounts=[], cards=[], transactions=[])
-    result = pipeline.run(spark, second, wh)
+    result = pipeline.run(spark, second, wh, keep_stages=True)
     assert sorted(map(tuple, wh.read("bronze.associado").collect()), key=repr) == before
     verdict = result.verdicts["associado"].first()
     assert verdict["aceito"] is False
@@ -130,7 +130,7 @@ def test_a_defective_file_changes_nothing(spark, bad_row):
 def test_amount_too_large_rejects_the_transaction_file(spark):
     wh = _wh(spark)
     rows = TRANSACTION_ROWS + [(2000, 1e8, "x", "01/02/2024 10:00:00", 100)]
-    result = pipeline.run(spark, deliveries(spark, transactions=rows), wh)
+    result = pipeline.run(spark, deliveries(spark, transactions=rows), wh, keep_stages=True)
     assert result.verdicts["movimento"].first()["motivo"] == "fora_do_limite"
     assert wh.read("bronze.movimento").count() == 0
 
