@@ -34,7 +34,7 @@ def new_warehouse(spark: SparkSession, label: str, buckets: int = 16) -> Warehou
 
 # -- bronze -----------------------------------------------------------------
 def _load_one(spark: SparkSession, folder: str, spec: EntitySpec) -> DataFrame:
-    wh = new_warehouse(spark, f"bronze-{spec.name}")
+    wh = Warehouse(spark, new_run_folder(spark, f"bronze-{spec.name}"))
     raw = read_raw(spark, folder, spec)
     verdicts = wh.stage(f"verdicts-{spec.name}", file_verdicts(raw, spec))
     bronze_plan.load_bronze(wh, raw, spec, verdicts, from_empty=True)

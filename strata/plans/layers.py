@@ -146,8 +146,12 @@ class Warehouse:
         Only call it once no DataFrame that reads a staged result is still needed.
         """
         sc = self.spark.sparkContext
-        path = sc._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_stage/{self._session}")
-        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+        try:
+            path = sc._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_stage/{self._session}")
+            path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+        except Exception:
+            # Cleanup is best effort: a finished run must not fail because its scratch files stay.
+            return
 
     # -- writes -----------------------------------------------------------
     def _buckets_path(self, table: str) -> str:
