@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import checkpointed
+
 _LOCAL_BITS = 33
 
 
@@ -29,8 +31,8 @@ def with_sequence_ids(
         df.repartitionByRange(partitions, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    placed = checkpointed(placed)
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     sizes = {r["_p"]: r["_n"] for r in placed.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n")).collect()}
     offsets, running = {}, start

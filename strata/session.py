@@ -36,3 +36,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str = "run") -> str:
     """A folder no earlier run used, under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/strata-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared checkpoint folder, setting one up only if the session has none."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
