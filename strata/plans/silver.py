@@ -17,12 +17,12 @@ from strata.operators.integrity import keep_referenced
 from strata.specs import ACCOUNTS, CARDS, MEMBERS, TRANSACTIONS
 
 
-def _stored(df: DataFrame, spec) -> DataFrame:
-    return df.select(*spec.columns)
+def _stored(df: DataFrame, spec, keep: Sequence[str] = ()) -> DataFrame:
+    return df.select(*spec.columns, *keep)
 
 
-def normalized_members(bronze: DataFrame) -> DataFrame:
-    return _stored(bronze, MEMBERS).withColumns(
+def normalized_members(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return _stored(bronze, MEMBERS, keep).withColumns(
         {
             "nome": text.upper_stripped("nome"),
             "sobrenome": text.upper_stripped("sobrenome"),
@@ -40,8 +40,8 @@ def clean_members(bronze: DataFrame) -> DataFrame:
     return normalized_members(bronze).filter(member_rule())
 
 
-def normalized_accounts(bronze: DataFrame) -> DataFrame:
-    return _stored(bronze, ACCOUNTS).withColumn("tipo", text.upper_stripped("tipo"))
+def normalized_accounts(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return _stored(bronze, ACCOUNTS, keep).withColumn("tipo", text.upper_stripped("tipo"))
 
 
 def account_rules(as_of: Column) -> list[tuple[str, Column]]:
@@ -59,8 +59,8 @@ def clean_accounts(bronze: DataFrame, kept_members: DataFrame, as_of: Column) ->
     return keep_referenced(df, "id_associado", kept_members)
 
 
-def normalized_cards(bronze: DataFrame) -> DataFrame:
-    return _stored(bronze, CARDS).withColumn("nom_impresso", text.upper_stripped("nom_impresso"))
+def normalized_cards(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return _stored(bronze, CARDS, keep).withColumn("nom_impresso", text.upper_stripped("nom_impresso"))
 
 
 def clean_cards(bronze: DataFrame, kept_members: DataFrame, kept_accounts: DataFrame) -> DataFrame:
@@ -70,8 +70,8 @@ def clean_cards(bronze: DataFrame, kept_members: DataFrame, kept_accounts: DataF
     return keep_referenced(df, "id_conta", kept_accounts)
 
 
-def normalized_transactions(bronze: DataFrame) -> DataFrame:
-    return _stored(bronze, TRANSACTIONS).withColumn("des_transacao", text.upper_stripped("des_transacao"))
+def normalized_transactions(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return _stored(bronze, TRANSACTIONS, keep).withColumn("des_transacao", text.upper_stripped("des_transacao"))
 
 
 def transaction_rules(as_of: Column) -> list[tuple[str, Column]]:
