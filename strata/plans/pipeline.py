@@ -227,6 +227,12 @@ def silver_snapshot(
     wh = wh or Warehouse(spark, new_run_folder(spark, "snapshot"))
     run_time = as_of_literal(as_of)
     b = {e.name: bronze_plan.bronze_state(raw[e.name], e) for e in ENTITIES}
+    # The three small bronze states are independent: stage them as concurrent jobs.
+    dims = [e for e in ENTITIES if e.name != "movimento"]
+    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+        staged = dict(zip([e.name for e in dims],
+                          pool.map(lambda e: wh.stage(f"bronze-{e.name}", b[e.name]), dims)))
+    b.update(staged)
     m = wh.stage("silver-associado", silver_plan.clean_members(b["associado"]))
     a = wh.stage("silver-conta", silver_plan.clean_accounts(b["conta"], m, run_time))
     c = wh.stage("silver-cartao", silver_plan.clean_cards(b["cartao"], m, a))
