@@ -130,6 +130,17 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self._read_stored(table).select(*self.tables[table].schema.fieldNames())
 
+    def read_touched(self, table: str, keys: DataFrame) -> DataFrame:
+        """Stored rows of a keyed table in the buckets that ``keys`` hash to (partition-pruned read).
+
+        ``keys`` holds the key columns of a batch; the distinct bucket ids
+        (at most the table's bucket count) are collected to prune the scan.
+        """
+        touched = [r[BUCKET] for r in self._bucket(keys, table).select(BUCKET).distinct().collect()]
+        return self._read_stored(table).filter(F.col(BUCKET).isin(touched)).select(
+            *self.tables[table].schema.fieldNames()
+        )
+
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate result once and read it back, cutting its lineage.
 
