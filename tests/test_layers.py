@@ -27,3 +27,15 @@ def test_missing_tables_read_as_empty(spark):
     wh = Warehouse(spark, new_run_folder(spark, "layers-empty"))
     assert wh.read("silver.movimento").count() == 0
     assert wh.is_empty("gold.movimento_flat")
+
+
+def test_read_touched_returns_every_row_of_the_given_keys(spark):
+    wh = Warehouse(spark, new_run_folder(spark, "layers-touched"), buckets=8)
+    cols = wh.tables["silver.associado"].schema.fieldNames()
+    rows = spark.createDataFrame([(i, f"n{i}", None, i, None) for i in range(200)],
+                                 "id int, nome string, sobrenome string, idade int, email string").select(*cols)
+    wh.replace_keyed("silver.associado", rows)
+    keys = spark.createDataFrame([(3,), (77,), (150,)], "id int")
+    got = wh.read_touched("silver.associado", keys)
+    ids = {r["id"] for r in got.collect()}
+    assert {3, 77, 150} <= ids and len(ids) < 200
