@@ -1,34 +1,33 @@
 """Session-level helpers: where a run keeps its tables and staged intermediates.
 
-Everything a job writes lives under the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``), read from the session.  Only when the session has
-none (a local test) is a fresh temporary folder created and registered, so a
-cluster never falls back to a machine-local path.
+Everything a job writes lives under the session's checkpoint folder, which all
+executors share: the one given to ``SparkContext.setCheckpointDir`` or named by
+``spark.checkpoint.dir``.  Only a single-machine session that has neither gets a
+fresh temporary folder; on a cluster a missing folder is an error, because no
+machine-local path would be visible to the other executors.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and run tables, set up if the session has none."""
+    """The shared folder for checkpoints and run tables."""
     sc = spark.sparkContext
-    root = sc.getConf().get(CHECKPOINT_KEY, None)
+    root = sc.getCheckpointDir()
     if not root:
-        try:
-            root = spark.conf.get(CHECKPOINT_KEY)
-        except Exception:
-            root = None
-    if not root:
-        root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if sc.getCheckpointDir() is None:
+        root = sc.getConf().get(CHECKPOINT_KEY, None)
+        if not root and re.match(r"local(\[|$)", sc.master):
+            root = tempfile.mkdtemp(prefix="run-")
+        if not root:
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -38,7 +37,18 @@ def new_run_folder(spark: SparkSession, label: str = "run") -> str:
     return f"{checkpoint_root(spark)}/strata-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df):
-    """``df.checkpoint()`` into the shared checkpoint folder, setting one up only if the session has none."""
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint root and read back.
+
+    Later plans start at the files, so a lost executor costs a reread and not a
+    recomputation, and Spark knows the table's size when it plans joins.
+    """
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
