@@ -161,14 +161,14 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def item_blocks(benchmark: DataFrame, block_words: int = AUTOMATON_WORDS) -> Iterator[list[tuple[str, bytes]]]:
+def item_blocks(benchmark: DataFrame, block_words: int | None = None) -> Iterator[list[tuple[str, bytes]]]:
     """The items (``item_id, text``) in blocks of about ``block_words`` words, streamed through the driver one at a time."""
     block, held = [], 0
     rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary").alias("text")).filter("text is not null")
     for row in rows.orderBy("item_id", "text").toLocalIterator():
         block.append((row["item_id"] or "", bytes(row["text"])))
         held += len(block[-1][1]) // 2
-        if held >= block_words:
+        if held >= (block_words or AUTOMATON_WORDS):
             yield block
             block, held = [], 0
     if block:
