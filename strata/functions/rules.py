@@ -15,14 +15,14 @@ EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}$"
 # Account types accepted by the account rules, compared after upper-casing.
 ACCOUNT_TYPES = ("CORRENTE", "POUPANCA", "EMPRESARIAL")
 
-# Run time used when none is given.
+# Run time of the jobs that rebuild the layers from a folder of past deliveries, which end before it.
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
 
 
 def as_of_literal(as_of: dt.datetime | str | None) -> Column:
-    """The run time as a zone-free timestamp literal."""
+    """The run time as a zone-free timestamp literal; None reads the clock."""
     if as_of is None:
-        as_of = DEFAULT_AS_OF
+        as_of = dt.datetime.now()
     if isinstance(as_of, dt.datetime):
         as_of = as_of.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(as_of).cast("timestamp_ntz")

@@ -113,7 +113,11 @@ def _value_text(f) -> Column:
     c = F.col(f.name)
     if f.money:
         # Shortest decimal text of the double, without exponent notation.
-        return F.regexp_replace(
-            F.regexp_replace(c.try_cast("decimal(38,10)").cast("string"), r"0+\z", ""), r"\.\z", ""
-        )
+        short = F.regexp_replace(F.regexp_replace(c.try_cast("decimal(38,10)").cast("string"), r"0+\z", ""), r"\.\z", "")
+        # Beyond the decimal type: the digits of "1.5E30" with zeros up to the exponent.
+        text, power = c.cast("string"), r"^(-?\d)\.(\d+)E(\d+)$"
+        sign = F.when(c < 0, "-").otherwise("")
+        digits = F.abs(F.regexp_extract(text, power, 1).try_cast("int")).cast("string")
+        whole = F.rpad(F.concat(digits, F.regexp_extract(text, power, 2)), F.regexp_extract(text, power, 3).try_cast("int") + 1, F.lit("0"))
+        return F.coalesce(short, F.concat(sign, whole), text)
     return c.cast("string")

@@ -17,28 +17,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Most hot keys ever returned; the broadcast side of the split holds at most this many keys.
-MAX_HOT_KEYS = 1000
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = 10_000, max_keys: int = MAX_HOT_KEYS) -> list:
-    """Keys holding more rows than one shuffle partition's fair share (and at least ``min_rows``).
+def hot_keys(df: DataFrame, key: str) -> list:
+    """Keys holding more than half of one shuffle partition's fair share of rows.
 
     The result is small by construction: at most ``2 * partitions`` keys can
-    exceed half a partition's share, and it is capped at ``max_keys``; keys
-    beyond the cap still join correctly through the ordinary path.
+    exceed half a partition's share.
     """
     spark = df.sparkSession
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = df.filter(F.col(key).isNotNull()).count()
-    if total == 0:
-        return []
-    share = max(min_rows, total // max(1, 2 * shuffle_partitions(spark)))
-    rows = counts.filter(F.col("_n") > share).orderBy(F.col("_n").desc()).limit(max_keys).collect()
+    share = total / (2 * shuffle_partitions(spark))
+    rows = counts.filter(F.col("_n") > share).orderBy(F.col("_n").desc()).collect()
     return [r[key] for r in rows]
 
 
@@ -56,8 +50,10 @@ def split_join(
     if how not in ("inner", "left_semi"):
         raise ValueError(f"split_join supports inner and left_semi joins, not {how}")
     if not hot:
-        return fact.join(dim, key, how)
+        joined = fact.join(dim, key, how)
+        return joined.select(*fact.columns) if how == "left_semi" else joined
     is_hot = F.col(key).isin(list(hot))
     hot_part = fact.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), key, how)
     cold_part = fact.filter(~is_hot).join(dim.filter(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    joined = hot_part.unionByName(cold_part)
+    return joined.select(*fact.columns) if how == "left_semi" else joined

@@ -42,18 +42,17 @@ def bronze_state(raw: DataFrame, spec: EntitySpec, verdicts: DataFrame | None =
 
 def log_rows(files: DataFrame, start: int, load_time: dt.datetime) -> DataFrame:
     """Load-log rows for accepted files (tabela_carga, nome_arquivo), ids after ``start`` in load order."""
-    order = {e.bronze_table: i for i, e in enumerate(ENTITIES)}
-    rank = F.lit(len(order))
-    for table, i in order.items():
-        rank = F.when(F.col("tabela_carga") == table, F.lit(i)).otherwise(rank)
+    rank = F.lit(len(ENTITIES))
+    for i, e in enumerate(ENTITIES):
+        rank = F.when(F.col("tabela_carga").isin(e.bronze_table, f"silver.{e.name}"), F.lit(i)).otherwise(rank)
     ranked = files.select("tabela_carga", FILE_COLUMN).withColumn("_load_order", rank)
     numbered = with_sequence_ids(ranked, ["_load_order", FILE_COLUMN], start)
     stamp = F.lit(load_time.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     return numbered.select("id", stamp.alias("data_carga"), FILE_COLUMN, "tabela_carga")
 
 
-def next_log_id(wh: Warehouse) -> int:
-    top = wh.read(LOAD_LOG).agg(F.max("id")).first()[0]
+def next_log_id(wh: Warehouse, log: str = LOAD_LOG) -> int:
+    top = wh.read(log).agg(F.max("id")).first()[0]
     return int(top or 0)
 
 

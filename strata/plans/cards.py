@@ -14,14 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.rules import DEFAULT_AS_OF
+from strata.functions.rules import DEFAULT_AS_OF, as_of_literal
 from strata.operators.acceptance import file_verdicts
 from strata.plans import bronze as bronze_plan
 from strata.plans import pipeline
+from strata.plans import silver as silver_plan
 from strata.plans.bronze import BRONZE_STATE_SQL
-from strata.plans.layers import GOLD_FLAT, LOAD_LOG, Warehouse
+from strata.plans.layers import GOLD_FLAT, LOAD_LOG, SILVER_LOG, Warehouse
 from strata.plans.silver import SILVER_TABLES_SQL
-from strata.session import new_run_folder
+from strata.session import new_run_folder, staged
 from strata.sources.deliveries import read_all_raw, read_raw
 from strata.specs import ACCOUNTS, CARDS, ENTITIES, FILE_COLUMN, MEMBERS, TRANSACTIONS, EntitySpec
 
@@ -100,27 +101,40 @@ def bronze_members_as_of(spark: SparkSession, folder: str, corte: str = "associa
 # -- full runs -----------------------------------------------------------------
 def stored_run(spark: SparkSession, folder: str, label: str, **options) -> pipeline.RunResult:
     wh = Warehouse(spark, new_run_folder(spark, label))
-    return pipeline.run(spark, read_all_raw(spark, folder), wh, **options)
+    return pipeline.run(spark, read_all_raw(spark, folder), wh, as_of=DEFAULT_AS_OF, **options)
+
+
+def _bronze(spark: SparkSession, folder: str, spec) -> DataFrame:
+    return bronze_plan.bronze_state(read_raw(spark, folder, spec), spec)
 
 
 def silver_members(spark: SparkSession, folder: str) -> DataFrame:
-    """silver.associado after one run from empty layers."""
-    return stored_run(spark, folder, "silver").table("silver.associado")
+    """silver.associado after one run from empty layers; reads member deliveries only."""
+    return silver_plan.clean_members(_bronze(spark, folder, MEMBERS))
 
 
 def silver_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """silver.conta after one run from empty layers."""
-    return stored_run(spark, folder, "silver").table("silver.conta")
+    """silver.conta after one run from empty layers; reads accounts and their owners."""
+    return silver_plan.clean_accounts(
+        _bronze(spark, folder, ACCOUNTS), silver_members(spark, folder), as_of_literal(DEFAULT_AS_OF)
+    )
 
 
 def silver_cards(spark: SparkSession, folder: str) -> DataFrame:
-    """silver.cartao after one run from empty layers."""
-    return stored_run(spark, folder, "silver").table("silver.cartao")
+    """silver.cartao after one run from empty layers; reads cards, accounts and members."""
+    members = staged(silver_members(spark, folder), "members")
+    accounts = silver_plan.clean_accounts(_bronze(spark, folder, ACCOUNTS), members, as_of_literal(DEFAULT_AS_OF))
+    return silver_plan.clean_cards(_bronze(spark, folder, CARDS), members, accounts)
 
 
 def silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """silver.movimento after one run from empty layers."""
-    return stored_run(spark, folder, "silver").table("silver.movimento")
+    """silver.movimento after one run from empty layers, without building the report."""
+    return pipeline.silver_snapshot(spark, read_all_raw(spark, folder))["movimento"]
+
+
+def silver_load_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver's own load log after one run from empty layers: the files its rows rest on."""
+    return stored_run(spark, folder, "silver-log").table(SILVER_LOG)
 
 
 def gold_flat_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +145,8 @@ def gold_flat_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """A whole application run ending in the CSV export; returns the gold rows."""
     wh = Warehouse(spark, new_run_folder(spark, "e2e"))
-    result = pipeline.run(spark, read_all_raw(spark, folder), wh, export_path=f"{wh.root}/export/movimento_flat")
+    result = pipeline.run(spark, read_all_raw(spark, folder), wh, as_of=DEFAULT_AS_OF,
+                          export_path=f"{wh.root}/export/movimento_flat")
     return result.gold()
 
 
@@ -139,8 +154,8 @@ def gold_flat_append_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Two runs over the same deliveries with gold in append mode: every report row twice."""
     wh = Warehouse(spark, new_run_folder(spark, "append"))
     raw = read_all_raw(spark, folder)
-    pipeline.run(spark, raw, wh, gold_mode="append")
-    pipeline.run(spark, raw, wh, gold_mode="append")
+    pipeline.run(spark, raw, wh, as_of=DEFAULT_AS_OF, gold_mode="append")
+    pipeline.run(spark, raw, wh, as_of=DEFAULT_AS_OF, gold_mode="append")
     return wh.read(GOLD_FLAT)
 
 
@@ -174,7 +189,7 @@ def gold_partitioned_by_month(spark: SparkSession, folder: str) -> DataFrame:
     result = stored_run(spark, folder, "gold-month")
     path = f"{result.warehouse.root}/gold/movimento_flat_by_month"
     gold = result.gold().withColumn("mes", F.date_format(F.col("data_movimento").cast("date"), "yyyy-MM"))
-    gold.repartition("mes").write.mode("overwrite").partitionBy("mes").parquet(path)
+    gold.hint("rebalance", F.col("mes")).write.mode("overwrite").partitionBy("mes").parquet(path)
     schema = result.gold().schema.add("mes", "string")
     stored = spark.read.schema(schema).parquet(path)
     return stored.groupBy("mes").agg(

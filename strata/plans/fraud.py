@@ -22,19 +22,22 @@ The score is a weighted sum in [0, 1]; ``alerta`` marks scores of 0.5 or more.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.parsing import parse_dmy_datetime
-from strata.functions.rules import as_of_literal
+from strata.functions.rules import DEFAULT_AS_OF, as_of_literal
 from strata.functions.text import upper_stripped
 from strata.operators.acceptance import file_verdicts
 from strata.operators.integrity import keep_referenced
 from strata.operators.keyed import latest_by_key
+from strata.operators.skew import split_join
 from strata.plans import bronze as bronze_plan
 from strata.plans import pipeline
 from strata.plans import silver as silver_plan
+from strata.session import staged
 from strata.sources.deliveries import read_all_raw
 from strata.specs import FILE_COLUMN, TRANSACTIONS
 
@@ -48,7 +51,7 @@ def _epoch_seconds(c):
     return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {c})")
 
 
-def valid_transactions_with_time(raw: DataFrame, cards: DataFrame, as_of) -> DataFrame:
+def valid_transactions_with_time(raw: DataFrame, cards: DataFrame, as_of, hot: Sequence = ()) -> DataFrame:
     """Bronze-state transactions that pass the silver rules, keeping the event's time of day."""
     verdicts = file_verdicts(raw, TRANSACTIONS)
     accepted = raw.join(bronze_plan.accepted_files(verdicts), FILE_COLUMN, "left_semi")
@@ -60,7 +63,7 @@ def valid_transactions_with_time(raw: DataFrame, cards: DataFrame, as_of) -> Dat
     latest = latest.withColumn("des_transacao", upper_stripped("des_transacao"))
     for _, rule in silver_plan.transaction_rules(as_of):
         latest = latest.filter(rule)
-    return keep_referenced(latest, "id_cartao", cards)
+    return keep_referenced(latest, "id_cartao", cards, hot=hot)
 
 
 def velocity(tx: DataFrame) -> DataFrame:
@@ -91,18 +94,15 @@ def trailing_average(tx: DataFrame) -> DataFrame:
     )
 
 
-def score(tx: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
+def score(tx: DataFrame, cards: DataFrame, accounts: DataFrame, hot: Sequence = ()) -> DataFrame:
     holder = cards.select(F.col("id").alias("id_cartao"), "id_conta", F.col("id_associado").alias("_holder")).join(
         accounts.select(F.col("id").alias("id_conta"), F.col("id_associado").alias("_owner")), "id_conta"
     )
     base = tx.select("id", "id_cartao", "vlr_transacao", "des_transacao", "evento",
                      F.col("evento").cast("date").alias("dia"))
-    features = (
-        base.join(velocity(tx), "id")
-        .join(trailing_average(tx), ["id_cartao", "dia"], "left")
-        .join(holder.select("id_cartao", (F.col("_holder") != F.col("_owner")).alias("portador_diferente")),
-              "id_cartao")
-    )
+    other_holder = holder.select("id_cartao", (F.col("_holder") != F.col("_owner")).alias("portador_diferente"))
+    features = base.join(velocity(tx), "id").join(trailing_average(tx), ["id_cartao", "dia"], "left")
+    features = split_join(features, other_holder, "id_cartao", hot=hot)
     ratio = (F.col("vlr_transacao").cast("double") / F.col("media_30d"))
     s_velocity = F.least(F.lit(1.0), (F.col("recentes_10min") - 1) / 4.0)
     s_amount = F.coalesce(F.least(F.lit(1.0), F.greatest(F.lit(0.0), (ratio - 1.0) / 4.0)), F.lit(0.0))
@@ -115,9 +115,10 @@ def score(tx: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def transaction_fraud_scoring(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+def transaction_fraud_scoring(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Risk score for every valid transaction of one run, with the features behind it."""
     raw = read_all_raw(spark, folder)
     s = pipeline.silver_snapshot(spark, raw, as_of)
-    tx = valid_transactions_with_time(raw["movimento"], s["cartao"], as_of_literal(as_of))
-    return score(tx, s["cartao"], s["conta"])
+    # The scored transactions are staged: velocity, averages and the score all read them.
+    tx = staged(valid_transactions_with_time(raw["movimento"], s["cartao"], as_of_literal(as_of), s["_hot"]), "scored")
+    return score(tx, s["cartao"], s["conta"], s["_hot"])

@@ -28,6 +28,7 @@ from strata.specs import ENTITIES, FILE_COLUMN, LOAD_LOG_SCHEMA, gold_schema
 BUCKET = "bucket"
 LAYERS = ("bronze", "silver", "gold")
 LOAD_LOG = "bronze.metadados_cargas"
+SILVER_LOG = "silver.metadados_cargas"
 GOLD_FLAT = "gold.movimento_flat"
 
 
@@ -53,10 +54,17 @@ def default_tables() -> dict[str, TableDef]:
         defs[f"bronze.{e.name}"] = TableDef(f"bronze.{e.name}", _with_file(e.stored_schema()), (e.key,))
         defs[f"silver.{e.name}"] = TableDef(f"silver.{e.name}", e.stored_schema(), (e.key,))
     defs[LOAD_LOG] = TableDef(LOAD_LOG, LOAD_LOG_SCHEMA)
+    defs[SILVER_LOG] = TableDef(SILVER_LOG, LOAD_LOG_SCHEMA)
     defs[GOLD_FLAT] = TableDef(GOLD_FLAT, gold_schema())
     return defs
 
 
+def _only_missing(error: AnalysisException) -> None:
+    """Raise ``error`` again unless it says that the path doesn't exist; an unreadable table must not pass for an empty one."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 class Warehouse:
     """Layer tables stored by path under ``root``; ``buckets`` sizes the key partitioning of new tables.
 
@@ -94,7 +102,8 @@ class Warehouse:
         try:
             self.spark.read.schema(self._stored_schema(self.tables[table])).parquet(self.path(table))
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            _only_missing(error)
             return False
 
     def create_layers(self) -> None:
@@ -124,7 +133,8 @@ class Warehouse:
         schema = self._stored_schema(d)
         try:
             return self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            _only_missing(error)
             return self.spark.createDataFrame([], schema)
 
     def read(self, table: str) -> DataFrame:
@@ -174,7 +184,8 @@ class Warehouse:
         if table not in self._table_buckets:
             try:
                 stored = self.spark.read.schema("buckets int").json(self._buckets_path(table)).first()
-            except AnalysisException:
+            except AnalysisException as error:
+                _only_missing(error)
                 stored = None
             self._table_buckets[table] = stored[0] if stored else self.buckets
         return self._table_buckets[table]
@@ -209,7 +220,7 @@ class Warehouse:
     def _write_buckets(self, table: str, df: DataFrame) -> None:
         self._known_empty.discard(table)
         (
-            df.repartition(BUCKET)
+            df.hint("rebalance", F.col(BUCKET))  # a large bucket is written by several tasks
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
@@ -221,7 +232,7 @@ class Warehouse:
         self._known_empty.discard(table)
         d = self.tables[table]
         df = self._bucket(rows.select(*d.schema.fieldNames()), table)
-        df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path(table))
+        df.hint("rebalance", F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path(table))
         self._record_buckets(table)
 
     def overwrite(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:

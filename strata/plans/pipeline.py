@@ -16,14 +16,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.functions.rules import as_of_literal
+from strata.functions.rules import DEFAULT_AS_OF, as_of_literal
 from strata.operators.acceptance import file_verdicts
 from strata.operators.skew import hot_keys
 from strata.plans import bronze as bronze_plan
 from strata.plans import gold as gold_plan
 from strata.plans import silver as silver_plan
-from strata.plans.layers import GOLD_FLAT, LOAD_LOG, Warehouse
+from strata.plans.layers import GOLD_FLAT, LOAD_LOG, SILVER_LOG, Warehouse
 from strata.specs import ENTITIES, FILE_COLUMN
 
 
@@ -113,6 +114,20 @@ def refresh_silver(wh: Warehouse, as_of: Column, result: RunResult) -> None:
     keep("movimento", silver_plan.clean_transactions(b["movimento"], c, as_of, hot))
 
 
+def log_silver(wh: Warehouse, result: RunResult, load_time: dt.datetime) -> None:
+    """Append to silver's own log the delivery files on which the rows kept in this run rest.
+
+    A row rests on the file whose version of it bronze holds.
+    """
+    files = None
+    for e in ENTITIES:
+        kept = result.kept[e.name].select(e.key)
+        own = wh.read(e.bronze_table).select(e.key, FILE_COLUMN).join(kept, e.key, "left_semi").select(FILE_COLUMN).distinct()
+        own = own.withColumn("tabela_carga", F.lit(f"silver.{e.name}"))
+        files = own if files is None else files.unionByName(own)
+    wh.append(SILVER_LOG, bronze_plan.log_rows(files, bronze_plan.next_log_id(wh, SILVER_LOG), load_time))
+
+
 def publish_gold(wh: Warehouse, mode: str = "overwrite", partition_by: Sequence[str] = (),
                  hot_cards: Sequence | None = None) -> None:
     """Rebuild the flat report from stored silver; ``append`` keeps earlier reports (N runs, N copies).
@@ -144,6 +159,9 @@ def run(
 ) -> RunResult:
     """Create layers, load bronze with the log, refresh silver, publish gold, export CSV.
 
+    ``as_of`` is the time that the date rules compare with; the clock at the
+    start of the refresh by default.
+
     The run's staged intermediates are deleted at the end unless
     ``keep_stages`` is set (``RunResult.verdicts`` and ``kept`` read them).
     """
@@ -151,8 +169,10 @@ def run(
 
     result = RunResult(wh)
     wh.create_layers()
-    load_all_bronze(wh, raw, load_time or run_started(), result, skip_logged=skip_logged)
+    load_time = load_time or run_started()
+    load_all_bronze(wh, raw, load_time, result, skip_logged=skip_logged)
     refresh_silver(wh, as_of_literal(as_of), result)
+    log_silver(wh, result, load_time)
     publish_gold(wh, gold_mode, hot_cards=result.hot_cards)
     if export_path is not None:
         export_csv(wh.read(GOLD_FLAT), export_path, single_file=single_file)
@@ -161,25 +181,6 @@ def run(
     return result
 
 
-def kept_tables(spark: SparkSession, raw: dict[str, DataFrame], as_of: dt.datetime | str | None = None,
-                hot_cards: Sequence = ()) -> dict[str, DataFrame]:
-    """Silver tables of one run from empty storage, as one lazy plan over the raw deliveries.
-
-    For reports that need silver but not the stored layers: Catalyst sees the
-    whole lineage, prunes columns through it and reuses shared exchanges.
-    """
-    b = {e.name: bronze_plan.bronze_state(raw[e.name], e) for e in ENTITIES}
-    return silver_plan.clean_all(
-        b["associado"], b["conta"], b["cartao"], b["movimento"], as_of_literal(as_of), hot_cards
-    )
-
-
-def bronze_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Bronze tables of a full load from empty storage, as lazy DataFrames (with nome_arquivo)."""
-    return {e.name: bronze_plan.bronze_state(raw[e.name], e) for e in ENTITIES}
-
-
-
 def resume_load(
     spark: SparkSession,
     raw: dict[str, DataFrame],
@@ -197,8 +198,10 @@ def resume_load(
     """
     result = RunResult(wh)
     wh.create_layers()
-    load_all_bronze(wh, raw, load_time or run_started(), result, skip_logged=True)
+    load_time = load_time or run_started()
+    load_all_bronze(wh, raw, load_time, result, skip_logged=True)
     refresh_silver(wh, as_of_literal(as_of), result)
+    log_silver(wh, result, load_time)
     publish_gold(wh, hot_cards=result.hot_cards)
     report = None
     for e in ENTITIES:
@@ -210,7 +213,7 @@ def resume_load(
 def silver_snapshot(
     spark: SparkSession,
     raw: dict[str, DataFrame],
-    as_of: dt.datetime | str | None = None,
+    as_of: dt.datetime | str | None = DEFAULT_AS_OF,
     wh: Warehouse | None = None,
 ) -> dict[str, DataFrame]:
     """Silver tables of one run from empty storage, for reports.
@@ -220,7 +223,9 @@ def silver_snapshot(
     transactions; without staging, each join would re-plan their whole
     lineage.  Silver transactions stay a lazy plan over the raw deliveries,
     read once by each report, so their columns are pruned for what that
-    report needs.  ``_bronze`` holds the lazy bronze states.
+    report needs.  ``_bronze`` holds the lazy bronze states and ``_hot`` the
+    cards that carry a large share of the deliveries' transactions, found from
+    the card column alone; joins on the card treat them apart.
     """
     from strata.session import new_run_folder
 
@@ -236,5 +241,6 @@ def silver_snapshot(
     m = wh.stage("silver-associado", silver_plan.clean_members(b["associado"]))
     a = wh.stage("silver-conta", silver_plan.clean_accounts(b["conta"], m, run_time))
     c = wh.stage("silver-cartao", silver_plan.clean_cards(b["cartao"], m, a))
-    t = silver_plan.clean_transactions(b["movimento"], c, run_time)
-    return {"associado": m, "conta": a, "cartao": c, "movimento": t, "_bronze": b}
+    hot = hot_keys(raw["movimento"], "id_cartao")
+    t = silver_plan.clean_transactions(b["movimento"], c, run_time, hot)
+    return {"associado": m, "conta": a, "cartao": c, "movimento": t, "_bronze": b, "_hot": hot}

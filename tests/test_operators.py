@@ -19,7 +19,7 @@ def test_split_join_equals_plain_join_on_skewed_keys(spark):
     fact = spark.range(0, 20000).select(F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id") % 500).alias("k"),
                                         F.col("id").alias("row"))
     dim = spark.range(0, 400).select(F.col("id").alias("k"), (F.col("id") * 10).alias("attr"))
-    hot = hot_keys(fact, "k", min_rows=100)
+    hot = hot_keys(fact, "k")
     assert 1 in hot
     for how in ("inner", "left_semi"):
         got = sorted(map(tuple, split_join(fact, dim, "k", how, hot).collect()))

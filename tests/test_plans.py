@@ -24,7 +24,7 @@ def test_reports_stay_in_the_jvm_without_cartesian_products(spark, small, build)
 
 def test_transaction_scan_prunes_columns_and_pushes_filters(spark, small):
     raw = read_all_raw(spark, small)
-    silver = pipeline.kept_tables(spark, raw)
+    silver = pipeline.silver_snapshot(spark, raw)
     plan = _plan(silver["movimento"].select("id_cartao"))
     assert "PushedFilters: [IsNotNull(id), IsNotNull(nome_arquivo)" in plan
     assert "recebido_em" not in plan.split("movimento.parquet")[1].split("\n")[0]
