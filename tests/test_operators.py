@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.sequence import with_sequence_ids
 from strata.operators.skew import hot_keys, split_join
+from strata.session import new_run_folder, staged
 
 
 def test_sequence_ids_are_dense_and_follow_the_order(spark):
@@ -25,3 +26,15 @@ def test_split_join_equals_plain_join_on_skewed_keys(spark):
         got = sorted(map(tuple, split_join(fact, dim, "k", how, hot).collect()))
         want = sorted(map(tuple, fact.join(dim, "k", how).collect()))
         assert got == want
+
+
+def test_checkpoint_folder_set_on_the_context_is_used(spark, tmp_path):
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        assert str(tmp_path) in new_run_folder(spark)
+        assert sorted(r["id"] for r in staged(spark.range(3), "numbers").collect()) == [0, 1, 2]
+        assert list(tmp_path.rglob("*.parquet"))
+    finally:
+        if before:
+            spark.sparkContext.setCheckpointDir(before)

@@ -7,10 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import pipeline
-from strata.plans.layers import GOLD_FLAT, LOAD_LOG, Warehouse
+from strata.plans.layers import GOLD_FLAT, LOAD_LOG, SILVER_LOG, Warehouse
 from strata.session import new_run_folder
 
-from cards_fixture import CARD_ROWS, MEMBER_ROWS, TRANSACTION_ROWS, deliveries
+from cards_fixture import MEMBER_ROWS, TRANSACTION_ROWS, deliveries
+
+
+# The fixture's dates lie around this run time.
+AS_OF = dt.datetime(2025, 1, 1)
 
 
 def _wh(spark):
@@ -24,7 +28,7 @@ def ids(df):
 @pytest.fixture(scope="module")
 def first_run(spark):
     wh = _wh(spark)
-    pipeline.run(spark, deliveries(spark), wh)
+    pipeline.run(spark, deliveries(spark), wh, as_of=AS_OF)
     return wh
 
 
@@ -70,9 +74,9 @@ def test_log_has_one_row_per_accepted_file_with_growing_ids(first_run):
 def test_same_files_again_change_no_table_and_log_again(spark):
     wh = _wh(spark)
     raw = deliveries(spark)
-    pipeline.run(spark, raw, wh)
+    pipeline.run(spark, raw, wh, as_of=AS_OF)
     before = {t: sorted(map(tuple, wh.read(t).collect()), key=repr) for t in ("bronze.movimento", "silver.cartao")}
-    pipeline.run(spark, raw, wh, gold_mode="append")
+    pipeline.run(spark, raw, wh, as_of=AS_OF, gold_mode="append")
     for t, rows in before.items():
         assert sorted(map(tuple, wh.read(t).collect()), key=repr) == rows
     assert wh.read(LOAD_LOG).count() == 8
@@ -82,10 +86,10 @@ def test_same_files_again_change_no_table_and_log_again(spark):
 
 def test_upsert_replaces_whole_rows_and_never_deletes(spark):
     wh = _wh(spark)
-    pipeline.run(spark, deliveries(spark), wh)
+    pipeline.run(spark, deliveries(spark), wh, as_of=AS_OF)
     second_members = [(1, " ana ", None, 30, " Ana@Example.com "), (3, "caio", "lima", 40, "caio@example.com")]
     second = deliveries(spark, "202402010000_000", members=second_members, accounts=[], cards=[], transactions=[])
-    pipeline.run(spark, second, wh)
+    pipeline.run(spark, second, wh, as_of=AS_OF)
     bronze = {r["id"]: r for r in wh.read("bronze.associado").collect()}
     assert bronze[1]["sobrenome"] is None
     assert 2 in bronze
@@ -97,11 +101,11 @@ def test_upsert_replaces_whole_rows_and_never_deletes(spark):
 
 def test_a_member_turning_invalid_keeps_old_silver_and_gold_rows(spark):
     wh = _wh(spark)
-    pipeline.run(spark, deliveries(spark), wh)
+    pipeline.run(spark, deliveries(spark), wh, as_of=AS_OF)
     bad_email = [(1, " ana ", "silva", 30, "not-an-email")]
     new_tx = [(1009, 7.0, "loja", "03/02/2024 10:00:00", 100)]
     second = deliveries(spark, "202402010000_000", members=bad_email, accounts=[], cards=[], transactions=new_tx)
-    pipeline.run(spark, second, wh)
+    pipeline.run(spark, second, wh, as_of=AS_OF)
     assert wh.read("bronze.associado").filter("id = 1").first()["email"] == "not-an-email"
     assert wh.read("silver.associado").filter("id = 1").first()["email"] == "Ana@Example.com"
     assert 1009 not in ids(wh.read("silver.movimento"))
@@ -116,11 +120,11 @@ def test_a_member_turning_invalid_keeps_old_silver_and_gold_rows(spark):
 ])
 def test_a_defective_file_changes_nothing(spark, bad_row):
     wh = _wh(spark)
-    pipeline.run(spark, deliveries(spark), wh)
+    pipeline.run(spark, deliveries(spark), wh, as_of=AS_OF)
     before = sorted(map(tuple, wh.read("bronze.associado").collect()), key=repr)
     rows = [(1, "changed", "changed", 1, "changed@example.com"), bad_row]
     second = deliveries(spark, "202402010000_000", members=rows, accounts=[], cards=[], transactions=[])
-    result = pipeline.run(spark, second, wh, keep_stages=True)
+    result = pipeline.run(spark, second, wh, as_of=AS_OF, keep_stages=True)
     assert sorted(map(tuple, wh.read("bronze.associado").collect()), key=repr) == before
     verdict = result.verdicts["associado"].first()
     assert verdict["aceito"] is False
@@ -130,10 +134,34 @@ def test_a_defective_file_changes_nothing(spark, bad_row):
 def test_amount_too_large_rejects_the_transaction_file(spark):
     wh = _wh(spark)
     rows = TRANSACTION_ROWS + [(2000, 1e8, "x", "01/02/2024 10:00:00", 100)]
-    result = pipeline.run(spark, deliveries(spark, transactions=rows), wh, keep_stages=True)
+    result = pipeline.run(spark, deliveries(spark, transactions=rows), wh, as_of=AS_OF, keep_stages=True)
     assert result.verdicts["movimento"].first()["motivo"] == "fora_do_limite"
     assert wh.read("bronze.movimento").count() == 0
 
 
-def test_card_fixture_sizes():
-    assert len(MEMBER_ROWS) == 6 and len(CARD_ROWS) == 6
+def test_without_a_run_time_the_clock_decides(spark):
+    wh = _wh(spark)
+    today = dt.datetime.now()
+    days = [(3000, today - dt.timedelta(days=1)), (3001, today + dt.timedelta(days=2))]
+    rows = [(i, 5.0, "x", d.strftime("%d/%m/%Y %H:%M:%S"), 100) for i, d in days]
+    pipeline.run(spark, deliveries(spark, transactions=rows), wh)
+    assert ids(wh.read("silver.movimento")) == [3000]
+
+
+def test_silver_log_names_the_files_that_kept_rows_rest_on(spark):
+    wh = _wh(spark)
+    for _ in range(2):
+        pipeline.run(spark, deliveries(spark), wh, as_of=AS_OF)
+    # A later delivery replaces members 1 and 2 but not 5.
+    pipeline.run(spark, deliveries(spark, suffix="202402010000_000", members=MEMBER_ROWS[:2], accounts=[], cards=[], transactions=[]), wh, as_of=AS_OF)
+    log = [r for r in wh.read(SILVER_LOG).orderBy("id").collect() if r["tabela_carga"] == "silver.associado"]
+    assert [r["nome_arquivo"][10:16] for r in log] == ["202401", "202401", "202401", "202402"]
+    assert len({r["id"] for r in log}) == 4
+
+
+def test_an_unreadable_table_is_not_taken_for_an_empty_one(spark):
+    wh = _wh(spark)
+    spark.createDataFrame([("x",)], "value string").write.text(wh.path("silver.associado") + "/not-parquet")
+    assert not wh.exists("silver.conta")
+    with pytest.raises(Exception):
+        wh.read("silver.associado").collect()

@@ -3,9 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
+from strata.operators.acceptance import bounds_violations
 from strata.session import new_run_folder
+from strata.sinks.files import write_xml_deliveries
+from strata.specs import TRANSACTIONS
 from strata.sinks import files as sinks
 from strata.sinks import jdbc
 from strata.sources import files as sources
@@ -99,4 +101,18 @@ def test_csv_export_renders_exact_text(spark):
     export_csv(df, path, single_file=True)
     back = read_csv_text(spark, path, df.columns).first()
     assert tuple(back) == ("10.50", "9900000000000001", "2024-02-01", "2021-01-01 09:00:00", 'a, "b"', None)
-    assert F is not None
+
+
+def test_xml_tells_empty_text_from_missing(spark):
+    rows = [(1, "", "2020-01-01 00:00:00", 5, "a.xml"), (2, None, "", 5, "a.xml"), (3, " x\u00a0", None, None, "a.xml")]
+    path = new_run_folder(spark, "xml-test")
+    table = spark.createDataFrame(rows, "id long, tipo string, data_criacao string, id_associado long, nome_arquivo string")
+    write_xml_deliveries(table, path, sources.ACCOUNT_XML_COLUMNS)
+    back = {r["id"]: (r["tipo"], r["data_criacao"]) for r in sources.read_accounts_xml(spark, path).collect()}
+    assert back == {1: ("", "2020-01-01 00:00:00"), 2: (None, None), 3: (" x\u00a0", None)}
+
+
+def test_very_large_amounts_are_reported_in_plain_digits(spark):
+    rows = [(i, v, "x", "01/01/2024 00:00:00", 1, "m", dt.datetime(2024, 1, 1)) for i, v in enumerate([1e30, -2.5e29, 1.5e8, 12.0])]
+    found = bounds_violations(spark.createDataFrame(rows, TRANSACTIONS.raw_schema()), TRANSACTIONS)
+    assert {r["id"]: r["valor"] for r in found.collect()} == {0: "1" + "0" * 30, 1: "-25" + "0" * 28, 2: "150000000"}
