@@ -159,9 +159,9 @@ def test_silver_log_names_the_files_that_kept_rows_rest_on(spark):
     assert len({r["id"] for r in log}) == 4
 
 
-def test_an_unreadable_table_is_not_taken_for_an_empty_one(spark):
+def test_only_a_missing_path_counts_as_an_empty_table(spark, monkeypatch):
     wh = _wh(spark)
-    spark.createDataFrame([("x",)], "value string").write.text(wh.path("silver.associado") + "/not-parquet")
-    assert not wh.exists("silver.conta")
+    assert not wh.exists("silver.conta") and wh.read("silver.conta").count() == 0
+    monkeypatch.setattr(wh, "path", lambda table: "nosuchstore:" + table)  # fails for another reason than a missing path
     with pytest.raises(Exception):
-        wh.read("silver.associado").collect()
+        wh.read("silver.conta").count()
