@@ -54,7 +54,8 @@ def token_counts(docs: DataFrame, model: bytes, cache: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     digested = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("text_digest"))
     keys = staged(digested.select("doc_id", "text_digest", F.octet_length("text").cast("bigint").alias("n_bytes")), "text-keys")
-    misses = keys.join(cached(), "text_digest", "left_anti").groupBy("text_digest").agg(F.min("doc_id").alias("first_id"))
+    # One row per text before the join, so that a text with many copies doesn't fill a task.
+    misses = keys.groupBy("text_digest").agg(F.min("doc_id").alias("first_id")).join(cached(), "text_digest", "left_anti")
     texts = digested.join(
         misses.withColumnRenamed("text_digest", "missing").hint("shuffle_hash"),
         F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_digest") == F.col("missing")),
@@ -62,7 +63,9 @@ def token_counts(docs: DataFrame, model: bytes, cache: str) -> DataFrame:
     )
     counted = encode_counts(texts.select("text_digest", "text"), model)
     counted.select("text_digest", F.lit(version).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache)
-    return keys.join(cached(), "text_digest").select("doc_id", "n_bytes", "n_tokens")
+    # Staged, because Spark only splits a text with many copies over several tasks if the join reads plain exchanges.
+    counts = staged(cached(), "token-counts").hint("merge")
+    return keys.join(counts, "text_digest").select("doc_id", "n_bytes", "n_tokens")
 
 
 def document_token_counts(
