@@ -26,6 +26,7 @@ from strata.operators.keyed import merge_upsert
 from strata.specs import ENTITIES, FILE_COLUMN, LOAD_LOG_SCHEMA, gold_schema
 
 BUCKET = "bucket"
+BATCH = "lote"
 LAYERS = ("bronze", "silver", "gold")
 LOAD_LOG = "bronze.metadados_cargas"
 SILVER_LOG = "silver.metadados_cargas"
@@ -37,6 +38,7 @@ class TableDef:
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
+    by_batch: bool = False  # each micro-batch of a stream has a partition of its own
 
     @property
     def keyed(self) -> bool:
@@ -96,6 +98,8 @@ class Warehouse:
     def _stored_schema(self, d: TableDef) -> T.StructType:
         if d.keyed:
             return T.StructType(list(d.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+        if d.by_batch:
+            return T.StructType(list(d.schema.fields) + [T.StructField(BATCH, T.StringType())])
         return d.schema
 
     def exists(self, table: str) -> bool:
@@ -119,8 +123,8 @@ class Warehouse:
     def _create_empty(self, table: str) -> None:
         d = self.tables[table]
         writer = self.spark.createDataFrame([], self._stored_schema(d)).write.mode("ignore")
-        if d.keyed:
-            writer = writer.partitionBy(BUCKET)
+        if d.keyed or d.by_batch:
+            writer = writer.partitionBy(BUCKET if d.keyed else BATCH)
         writer.parquet(self.path(table))
         if d.keyed:
             self._record_buckets(table)
@@ -248,6 +252,12 @@ class Warehouse:
         d = self.tables[table]
         df.select(*d.schema.fieldNames()).write.mode("append").parquet(self.path(table))
 
+    def put_batch(self, table: str, batch: str, df: DataFrame) -> None:
+        """Store the rows of one micro-batch; a batch that runs again replaces its own rows."""
+        self._known_empty.discard(table)
+        d = self.tables[table]
+        df.select(*d.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH}={batch}")
+
     def is_empty(self, table: str) -> bool:
         if table in self._known_empty or not self.exists(table):
             return True

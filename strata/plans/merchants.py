@@ -1,4 +1,4 @@
-"""Reports straight from the bronze deliveries: spending per merchant and the cards behind a number."""
+"""Reports on merchants and card numbers: net spending, likely places of card theft, reissued cards."""
 
 from __future__ import annotations
 
@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.plans.bronze import BRONZE_STATE_SQL, accepted_rows, bronze_state
-from strata.sources.deliveries import read_raw
+from strata.plans.pipeline import silver_snapshot
+from strata.plans.silver import SILVER_TABLES_SQL
+from strata.session import staged
+from strata.sources.deliveries import read_all_raw, read_raw, table_path
 from strata.specs import CARDS, FILE_COLUMN, TRANSACTIONS
 
 MONEY_TOTAL = "decimal(20,2)"
@@ -36,6 +39,35 @@ def merchant_net_spend(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def exposure_by_merchant(transactions: DataFrame, reviews: DataFrame, days: int = 90) -> DataFrame:
+    """Per merchant: its cards, and those used there in the ``days`` days before their first confirmed fraud.
+
+    ``transactions`` are cleaned ones, ``reviews`` has ``id_movimento, fraude``.
+    A merchant with a high share of such cards is a likely place of card theft.
+    """
+    frauds = reviews.filter("fraude").select(F.col("id_movimento").alias("id"))
+    first_fraud = transactions.join(frauds, "id", "left_semi").groupBy("id_cartao").agg(
+        F.min(F.to_date("data_movimento")).alias("_fraud_day")
+    )
+    visits = transactions.filter(F.col("des_transacao").isNotNull()).select(
+        merchant_name(F.col("des_transacao")).alias("estabelecimento"), "id_cartao", F.to_date("data_movimento").alias("_day")
+    )
+    # One row per merchant, card and day, so that busy cards are small before the join.
+    joined = visits.distinct().join(first_fraud, "id_cartao", "left")
+    before = F.datediff("_fraud_day", "_day").between(1, days)
+    cards = joined.groupBy("estabelecimento", "id_cartao").agg(F.coalesce(F.bool_or(before), F.lit(False)).alias("_exposed"))
+    counted = cards.groupBy("estabelecimento").agg(F.count("*").alias("cartoes"), F.count_if("_exposed").alias("expostos"))
+    return counted.withColumn("taxa", F.col("expostos") / F.col("cartoes"))
+
+
+def fraud_exposure_by_merchant(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    """Merchants where cards were used shortly before their first confirmed fraud."""
+    silver = silver_snapshot(spark, read_all_raw(spark, folder))["movimento"]
+    # Staged, because both the frauds and the visits come from it.
+    transactions = staged(silver.select("id", "id_cartao", "des_transacao", "data_movimento"), "cleaned")
+    return exposure_by_merchant(transactions, spark.read.parquet(table_path(folder, "analises_fraude")), days)
+
+
 def card_reissue_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per card number: the card ids that ever carried it, by issue time, and which of them still do."""
     rows = accepted_rows(read_raw(spark, folder, CARDS), CARDS)
@@ -70,6 +102,17 @@ SELECT estabelecimento, count(*) FILTER (v > 0) AS compras, coalesce(sum(v) FILT
        coalesce(sum(v), 0)::DECIMAL(20,2) AS valor_liquido
 FROM named GROUP BY 1"""
 
+FRAUD_EXPOSURE_BY_MERCHANT_SQL = "WITH " + BRONZE_STATE_SQL + "," + SILVER_TABLES_SQL + r""",
+first_fraud AS (SELECT id_cartao, min(data_movimento)::DATE AS f FROM silver_movimento
+                WHERE id IN (SELECT id_movimento FROM analises_fraude WHERE fraude) GROUP BY 1),
+spelled AS (SELECT trim(regexp_replace(upper(des_transacao), '[\s\x{00A0}]+', ' ', 'g')) AS d, id_cartao, data_movimento::DATE AS v
+            FROM silver_movimento WHERE des_transacao IS NOT NULL),
+named AS (SELECT regexp_replace(regexp_replace(d, '^(COMPRA|PGTO|ESTORNO)( |$)', ''), '(^| )PARC [0-9]{2}/[0-9]{2}$', '')
+                 AS estabelecimento, id_cartao, v FROM spelled)
+SELECT estabelecimento, count(DISTINCT id_cartao) AS cartoes,
+       count(DISTINCT id_cartao) FILTER (v >= f - 90 AND v < f) AS expostos, expostos / cartoes AS taxa
+FROM named LEFT JOIN first_fraud USING (id_cartao) GROUP BY 1"""
+
 CARD_REISSUE_HISTORY_SQL = "WITH " + BRONZE_STATE_SQL + """,
 carried AS (SELECT num_cartao, id, arg_max(coalesce(data_criacao, TIMESTAMP '9999-01-01'), nome_arquivo) AS issued,
                    min(nome_arquivo) AS primeiro_arquivo, max(nome_arquivo) AS ultimo_arquivo

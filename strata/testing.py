@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-RAW_TABLES = ("associado", "conta", "cartao", "movimento", "metadados_cargas")
+RAW_TABLES = ("associado", "conta", "cartao", "movimento", "metadados_cargas", "analises_fraude")
 
 
 def _norm(v):
