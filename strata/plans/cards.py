@@ -23,10 +23,18 @@ from strata.plans.bronze import BRONZE_STATE_SQL
 from strata.plans.layers import GOLD_FLAT, LOAD_LOG, SILVER_LOG, Warehouse
 from strata.plans.silver import SILVER_TABLES_SQL
 from strata.session import new_run_folder, staged
+from strata.sources import files as file_sources
 from strata.sources.deliveries import read_all_raw, read_raw
 from strata.specs import ACCOUNTS, CARDS, ENTITIES, FILE_COLUMN, MEMBERS, TRANSACTIONS, EntitySpec
 
 
+# The columns of all bronze tables next to each other.
+LANDED_BRONZE_COLUMNS = (
+    "tabela", "id", "nome", "sobrenome", "idade", "email", "tipo", "num_cartao", "nom_impresso", "data_criacao",
+    "id_conta", "id_associado", "vlr_transacao", "des_transacao", "data_movimento", "id_cartao",
+)
+
+
 def new_warehouse(spark: SparkSession, label: str, buckets: int = 16) -> Warehouse:
     wh = Warehouse(spark, new_run_folder(spark, label), buckets=buckets)
     wh.create_layers()
@@ -71,6 +79,21 @@ def bronze_load_log(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(LOAD_LOG)
 
 
+def bronze_from_landing(spark: SparkSession, landing: str) -> DataFrame:
+    """Load a folder of CSV, XML, JSON and Parquet deliveries into bronze; the stored rows of all four tables.
+
+    Each row names its table in ``tabela``; columns that a table lacks are NULL.
+    """
+    wh = Warehouse(spark, new_run_folder(spark, "bronze-landing"))
+    wh.create_layers()
+    pipeline.load_all_bronze(wh, file_sources.read_landing(spark, landing), pipeline.run_started(), pipeline.RunResult(wh))
+    out = None
+    for e in ENTITIES:
+        rows = wh.read(e.bronze_table).select(F.lit(e.name).alias("tabela"), *e.columns)
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    return out.select(*LANDED_BRONZE_COLUMNS)
+
+
 def all_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_all_raw(spark, folder)
     out = None
@@ -247,6 +270,10 @@ BRONZE_TRANSACTIONS_SQL = (
     "WITH " + BRONZE_STATE_SQL
     + " SELECT id, vlr_transacao, des_transacao, data_movimento, id_cartao FROM bronze_movimento"
 )
+BRONZE_FROM_LANDING_SQL = "WITH " + BRONZE_STATE_SQL + "SELECT " + ", ".join(LANDED_BRONZE_COLUMNS) + """ FROM (
+  SELECT 'associado' AS tabela, * FROM bronze_associado UNION ALL BY NAME SELECT 'conta' AS tabela, * FROM bronze_conta
+  UNION ALL BY NAME SELECT 'cartao' AS tabela, * FROM bronze_cartao
+  UNION ALL BY NAME SELECT 'movimento' AS tabela, * FROM bronze_movimento)"""
 FILE_ACCEPTANCE_SQL = (
     "WITH " + BRONZE_STATE_SQL
     + " SELECT tabela_carga, nome_arquivo, linhas, motivo IS NULL AS aceito, motivo FROM file_verdicts"
