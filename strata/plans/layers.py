@@ -144,6 +144,12 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self._read_stored(table).select(*self.tables[table].schema.fieldNames())
 
+    def read_once(self, table: str, delivery: Sequence[str]) -> DataFrame:
+        """Rows of a table stored by batch, with those of a delivery that several batches hold taken from one of them."""
+        rows = self._read_stored(table)
+        chosen = rows.groupBy(*delivery).agg(F.max(BATCH).alias(BATCH))
+        return rows.join(chosen, [*delivery, BATCH], "left_semi").select(*self.tables[table].schema.fieldNames())
+
     def read_touched(self, table: str, keys: DataFrame) -> DataFrame:
         """Stored rows of a keyed table in the buckets that ``keys`` hash to (partition-pruned read).
 
