@@ -134,6 +134,24 @@ def fingerprint_links(marks: DataFrame, max_bits: int = 2, dense: int = DENSE_EN
     return pairs.unionByName(_links_through_points(within, max_bits))
 
 
+def _with_components(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``docs`` (``doc_id``, ``text`` and further key columns) with ``fingerprint, component_id`` in place of the text."""
+    marked = staged(fingerprints(docs, shingle_words), "fingerprints")
+    # Fingerprints name the nodes, as ids may be missing or repeat over unrelated texts.  XXH64 maps 64-bit numbers one
+    # to one and leaves an order that has nothing to do with the links, which takes fewer rounds.
+    marks = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
+    marks = staged(marks.withColumn("first_id", F.xxhash64("fingerprint")), "marks")
+    groups = connected_components(fingerprint_links(marks.select("fingerprint", "first_id"), max_bits))
+    grouped = staged(
+        marks.join(groups, F.col("first_id") == F.col("node"), "left").select(
+            "fingerprint", "smallest", F.coalesce("component", "first_id").alias("component")
+        ),
+        "components",
+    )
+    names = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    return marked.join(grouped.join(names, "component").select("fingerprint", "component_id"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for each row of ``docs`` (``doc_id, text``).
 
@@ -141,30 +159,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     ``max_bits``.  Rows with a null id get a component but never name one, unless
     all of its rows lack an id: then it is null.
     """
-    marked = staged(fingerprints(docs.select("doc_id", "text"), shingle_words), "fingerprints")
-    marks = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "marks")
-    # Fingerprints of rows without any id stand for themselves, by a negative number no id should take.
-    named = marks.withColumn("first_id", F.coalesce("first_id", F.lit(2**62) + F.shiftrightunsigned("fingerprint", 2)))
-    groups = connected_components(fingerprint_links(named, max_bits))
-    component = staged(
-        named.join(groups, F.col("first_id") == F.col("node"), "left").select(
-            "fingerprint", F.coalesce("component", "first_id").alias("component_id")
-        ),
-        "components",
-    )
-    return marked.join(component, "fingerprint").select(
-        "doc_id", "fingerprint", F.when(F.col("component_id") < 2**62, F.col("component_id")).alias("component_id")
-    )
+    return _with_components(docs.select("doc_id", "text"), shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def _text_digest() -> Column:
+    """Equal for equal texts, which have equal fingerprints; a null text counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), 256))
 
 
 def distinct_documents(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of ``docs`` that stand for their group: those with its smallest id, columns unchanged.
 
     Repeated rows of such a document stay, and so do groups in which no row has an id.
+    A row goes only for its own text, never for that of another row with its id or without one.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    copies = found.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(copies.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("copy")), "left_anti")
+    found = _with_components(docs.select("doc_id", "text", _text_digest().alias("digest")), shingle_words, max_bits)
+    copies = found.filter(F.col("component_id").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    copies = copies.select(F.col("doc_id").alias("_copy"), F.col("digest").alias("_digest")).distinct()
+    same_row = F.col("doc_id").eqNullSafe(F.col("_copy")) & (_text_digest() == F.col("_digest"))
+    return docs.join(copies.hint("shuffle_hash"), same_row, "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

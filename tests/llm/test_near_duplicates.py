@@ -72,6 +72,17 @@ def test_documents_without_ids_or_rows(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_only_copies_go_when_ids_are_missing_repeated_or_large(spark):
+    copied, alone, other, large = sentence(1), sentence(2), sentence(3), 2**62
+    for rows, kept in (
+        ([(3, copied), (None, copied), (None, alone), (None, None)], {(3, copied), (None, alone), (None, None)}),
+        ([(3, copied), (5, copied), (5, alone), (7, other), (9, alone)], {(3, copied), (5, alone), (7, other)}),
+        ([(large, copied), (large + 1, copied), (2**63 - 1, alone)], {(large, copied), (2**63 - 1, alone)}),
+    ):
+        found = simhash.distinct_documents(documents(spark, rows)).collect()
+        assert len(found) == len(kept) and {(r["doc_id"], r["text"]) for r in found} == kept
+
+
 def test_near_vectors_match_brute_force(spark):
     pick = np.random.default_rng(5)
     base = pick.normal(size=(60, 16))
