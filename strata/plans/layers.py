@@ -145,9 +145,14 @@ class Warehouse:
         return self._read_stored(table).select(*self.tables[table].schema.fieldNames())
 
     def read_once(self, table: str, delivery: Sequence[str]) -> DataFrame:
-        """Rows of a table stored by batch, with those of a delivery that several batches hold taken from one of them."""
+        """Rows of a table stored by batch, with those of a delivery that several batches hold taken from the latest.
+
+        Batch names end in the batch's number.
+        """
         rows = self._read_stored(table)
-        chosen = rows.groupBy(*delivery).agg(F.max(BATCH).alias(BATCH))
+        number = F.regexp_extract(BATCH, r"(\d+)$", 1).try_cast("bigint")
+        latest = F.max(F.struct(number.alias("number"), F.col(BATCH)))
+        chosen = rows.groupBy(*delivery).agg(latest[BATCH].alias(BATCH))
         return rows.join(chosen, [*delivery, BATCH], "left_semi").select(*self.tables[table].schema.fieldNames())
 
     def read_touched(self, table: str, keys: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Stored keyed tables: bucket counts survive reopening, upserts touch only their buckets."""
 
-from strata.plans.layers import Warehouse
+from strata.plans.layers import TableDef, Warehouse
 from strata.session import new_run_folder
 
 
@@ -39,3 +39,12 @@ def test_read_touched_returns_every_row_of_the_given_keys(spark):
     got = wh.read_touched("silver.associado", keys)
     ids = {r["id"] for r in got.collect()}
     assert {3, 77, 150} <= ids and len(ids) < 200
+
+
+def test_read_once_takes_the_batch_with_the_largest_number(spark):
+    rows = spark.createDataFrame([("f1", 1), ("f1", 2)], "arquivo string, id int")
+    tables = {"bronze.lotes": TableDef("bronze.lotes", rows.schema, by_batch=True)}
+    wh = Warehouse(spark, new_run_folder(spark, "layers-batches"), tables=tables)
+    wh.put_batch("bronze.lotes", "job-9", rows.filter("id = 1"))
+    wh.put_batch("bronze.lotes", "job-10", rows)
+    assert sorted(r["id"] for r in wh.read_once("bronze.lotes", ["arquivo"]).collect()) == [1, 2]
