@@ -1,5 +1,8 @@
 """Stored keyed tables: bucket counts survive reopening, upserts touch only their buckets."""
 
+import datetime as dt
+
+from strata.plans import reports
 from strata.plans.layers import TableDef, Warehouse
 from strata.session import new_run_folder
 
@@ -48,3 +51,21 @@ def test_read_once_takes_the_batch_with_the_largest_number(spark):
     wh.put_batch("bronze.lotes", "job-9", rows.filter("id = 1"))
     wh.put_batch("bronze.lotes", "job-10", rows)
     assert sorted(r["id"] for r in wh.read_once("bronze.lotes", ["arquivo"]).collect()) == [1, 2]
+
+
+def test_card_reports_on_stored_tables_compare_with_the_clock(spark):
+    wh = Warehouse(spark, new_run_folder(spark, "layers-clock"), buckets=1)
+    used = dt.datetime.now() - dt.timedelta(days=200)
+
+    def store(table, **values):
+        schema = wh.tables[table].schema
+        row = spark.createDataFrame([tuple(values.values())], ", ".join(f"{n} {schema[n].dataType.simpleString()}" for n in values))
+        wh.replace_keyed(table, row.selectExpr(*[
+            f.name if f.name in values else f"cast(null as {f.dataType.simpleString()}) as {f.name}" for f in schema
+        ]))
+
+    store("silver.cartao", id=1, data_criacao=used)
+    store("silver.movimento", id=1, id_cartao=1, data_movimento=used)
+    assert [r["dias_sem_uso"] for r in reports.dormant_cards(spark, wh).collect()] == [200]
+    assert reports.future_dated_cards(spark, wh).count() == 0
+    assert reports.future_dated_cards(spark, wh, as_of=used - dt.timedelta(days=1)).count() == 1
