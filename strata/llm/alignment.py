@@ -24,10 +24,12 @@ import json
 import os
 import re
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +43,10 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # A space between a word character and a letter always starts a new token on both sides.
 SAFE_CUT = re.compile(r"(?<=\w) (?=[^\W\d_])")
 PIECE = 50_000
-# Texts of about so many bytes are handed back together.
+# A single space, which sentencepiece puts before each word.
+WORD_START = re.compile(r"(?<=[^ ]) (?=[^ ])")
+WORDS_HELD = 200_000
+# So many characters are aligned, and texts of so many bytes handed back, together.
 BLOCK = 1_000_000
 
 ALIGNED = {
@@ -76,20 +81,30 @@ class ByteLevelTokens:
 
 
 class PieceTokens:
-    """A sentencepiece model; its space mark stands for a space and <0xHH> for a byte."""
+    """A sentencepiece model; its space mark stands for a space and <0xHH> for a byte.
 
-    def __init__(self, model: bytes) -> None:
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._encode = pieces.encode
-
-        def content(i: int) -> bytes:
-            piece = pieces.id_to_piece(i)
-            return bytes([int(piece[3:-1], 16)]) if pieces.is_byte(i) else piece.replace("▁", " ").encode()
+    No piece of the vocabulary may reach over a space, so words are encoded one by
+    one, and frequent ones only once.
+    """
 
-        self.bytes = [content(i) for i in range(pieces.get_piece_size())]
+    def __init__(self, model: bytes) -> None:
+        self._model = sentencepiece.SentencePieceProcessor(model_proto=model)
+        names = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
+        if any("▁" in name.lstrip("▁") for name in names):
+            raise ValueError("the model has pieces of several words")
+        self.bytes = [
+            bytes([int(name[3:-1], 16)]) if self._model.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)
+        ]
+        self._known: dict[str, list[int]] = {}
 
     def __call__(self, text: str) -> list[int]:
-        return self._encode(text)
+        words, known = WORD_START.split(text), self._known
+        if new := list({word for word in words if word not in known}):
+            if len(known) > WORDS_HELD:
+                known.clear()
+                new = list(set(words))
+            known.update(zip(new, self._model.encode(new, num_threads=1)))
+        return list(chain.from_iterable(map(known.__getitem__, words)))
 
 
 def pieces(text: str, size: int = PIECE) -> Iterator[str]:
@@ -118,21 +133,17 @@ def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
 
 def align_block(texts: Sequence[bytes], side_a: ByteLevelTokens, side_b: PieceTokens) -> list[tuple[np.ndarray, ...]]:
     """For each text the token ids of both sides and the number of tokens of each side in every group."""
-    none = np.zeros(0, np.int32)
+    sizes = [np.array([len(token) for token in side.bytes]) for side in (side_a, side_b)]
     parts: list[list[tuple[np.ndarray, ...]]] = [[] for _ in texts]
-    wrong = set()
-    batch, held = [], 0
+    wrong, batch, held = set(), [], 0
 
     def flush() -> None:
-        nonlocal held
-        if not batch:
-            return
         ids, frames = [], []
-        for side, name, tokens in ((1, "a", side_a), (2, "b", side_b)):
-            flat = np.fromiter((i for piece in batch for i in piece[side]), np.int32)
-            length = np.array([len(tokens.bytes[i]) for i in flat.tolist()], np.int64)
+        for side, name in enumerate("ab"):
+            flat = np.concatenate([piece[1 + side] for piece in batch])
+            length = sizes[side][flat]
             end = length.cumsum()
-            text = np.repeat(np.arange(len(batch)), [len(piece[side]) for piece in batch])
+            text = np.repeat(np.arange(len(batch)), [len(piece[1 + side]) for piece in batch])
             ids.append(flat)
             frames.append(pd.DataFrame({"text": text, "start": end - length, "end": end, name: np.arange(len(flat))}))
         pairs = overlaps(*frames)
@@ -141,30 +152,31 @@ def align_block(texts: Sequence[bytes], side_a: ByteLevelTokens, side_b: PieceTo
         size_a, size_b = (np.diff(last, prepend=-1).astype(np.int32) for last in (last_a, last_b))
         a = b = g = 0
         for number, of_a, of_b in batch:
-            next_a, next_b = a + len(of_a), b + len(of_b)
-            next_g = int(np.searchsorted(last_a, next_a))
-            parts[number].append((ids[0][a:next_a], ids[1][b:next_b], size_a[g:next_g], size_b[g:next_g]))
-            a, b, g = next_a, next_b, next_g
-        batch.clear()
-        held = 0
+            a, b = a + len(of_a), b + len(of_b)
+            next_g = int(np.searchsorted(last_a, a))
+            parts[number].append((of_a, of_b, size_a[g:next_g], size_b[g:next_g]))
+            g = next_g
 
     for number, raw in enumerate(texts):
         text = raw.decode("utf-8", "replace")
         if not raw or text.encode() != raw:
             continue
         for piece in pieces(text):
-            of_a, of_b, expected = side_a(piece), side_b(piece), b" " + piece.encode()
-            if any(b"".join(map(s.bytes.__getitem__, ids)) != expected for s, ids in ((side_a, of_a), (side_b, of_b))):
+            of_a, of_b = side_a(piece), side_b(piece)
+            # Merging bytes can't change them, so side A needs no such check.
+            if b"".join(map(side_b.bytes.__getitem__, of_b)) != b" " + piece.encode():
                 wrong.add(number)
                 break
-            batch.append((number, of_a, of_b))
+            batch.append((number, np.array(of_a, np.int32), np.array(of_b, np.int32)))
             held += len(piece)
-            if held >= PIECE:
+            if held >= BLOCK:
                 flush()
-    flush()
+                batch, held = [], 0
+    if batch:
+        flush()
+    none = (np.zeros(0, np.int32),) * 4
     return [
-        tuple(np.concatenate(column) for column in zip(*found)) if found and number not in wrong else (none,) * 4
-        for number, found in enumerate(parts)
+        tuple(map(np.concatenate, zip(*found))) if found and number not in wrong else none for number, found in enumerate(parts)
     ]
 
 
@@ -195,6 +207,16 @@ def align_tokens(docs: DataFrame, tokenizer_json: bytes, model: bytes, keys: Seq
     return rows.mapInArrow(run, schema + _ALIGNED_DDL)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BLOCK`` tokens of side A, to bound the memory that they need."""
+    for batch in batches:
+        size = pc.list_value_length(batch.column(batch.schema.get_field_index("tokens_a"))).to_numpy(zero_copy_only=False)
+        edges = np.flatnonzero(np.diff(size.cumsum() // BLOCK, prepend=0))
+        for i, j in zip([0, *edges], [*edges, batch.num_rows]):
+            if i < j:
+                yield batch.slice(i, j - i)
+
+
 def _flat(batch: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
     """Values and row offsets of the four aligned columns of a batch."""
     found = []
@@ -213,7 +235,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """``a, b, links``: how often the ids are linked in all of ``aligned``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             links, n = np.unique(_links(*(values for values, _ in _flat(batch))), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(links >> 32), pa.array(links & 0xFFFFFFFF), pa.array(n)], ["a", "b", "n"])
 
@@ -245,8 +267,8 @@ def describe_alignment(aligned: DataFrame, counts: DataFrame, keys: Sequence[str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, count, best = shared.value
-        written = _Written()
-        for batch in batches:
+        written = WrittenGroups()
+        for batch in _slices(batches):
             flat = _flat(batch)
             values, ends = [v for v, _ in flat], [e for _, e in flat]
             place = np.searchsorted(known, _links(*values))
@@ -265,21 +287,24 @@ def describe_alignment(aligned: DataFrame, counts: DataFrame, keys: Sequence[str
     return aligned.select(*keys, *ALIGNED).mapInArrow(run, schema + ", ".join(f"{c} bigint" for c in numbers) + ", groups_sha256 string")
 
 
-class _Written(dict):
-    """The text written for each code of ``group_texts``, made when first needed."""
+class WrittenGroups:
+    """Writes the codes of ``group_texts``; keeps the text of every code up to the largest id seen."""
 
-    def __missing__(self, code: int) -> bytes:
-        mark = ",|,;"[code & 3]
-        self[code] = text = f"{code >> 2}{mark}".encode()
-        return text
+    def __init__(self) -> None:
+        self._letters = np.zeros((0, 1), np.uint8)
 
-    def digest(self, codes: np.ndarray, step: int = 100_000) -> str:
+    def digest(self, codes: np.ndarray) -> str:
+        """SHA-256 of the text, whose last mark is left out; empty without codes."""
         if not len(codes):
             return ""
+        if codes.max() >= len(self._letters):
+            texts = np.array([f"{i}{mark}" for i in range(codes.max() // 2 + 1) for mark in ",|,;"], "S")
+            self._letters = texts.view(np.uint8).reshape(len(texts), -1)
         sha = hashlib.sha256()
-        for i in range(0, len(codes), step):
-            text = b"".join(map(self.__getitem__, codes[i : i + step].tolist()))
-            sha.update(text if i + step < len(codes) else text[:-1])
+        for i in range(0, len(codes), BLOCK):
+            letters = self._letters[codes[i : i + BLOCK]]
+            text = letters[letters > 0]
+            sha.update(text if i + BLOCK < len(codes) else text[:-1])
         return sha.hexdigest()
 
 
