@@ -24,6 +24,7 @@ import json
 import os
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
@@ -40,11 +41,9 @@ from strata.session import staged
 
 # How byte-level BPE splits a text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A space between a word character and a letter always starts a new token on both sides.
-SAFE_CUT = re.compile(r"(?<=\w) (?=[^\W\d_])")
+# A single space between other characters always starts a new token on both sides.
+WORD_START = re.compile(r"(?<=\S) (?=\S)")
 PIECE = 50_000
-# A single space, which sentencepiece puts before each word.
-WORD_START = re.compile(r"(?<=[^ ]) (?=[^ ])")
 WORDS_HELD = 200_000
 # So many characters are aligned, and texts of so many bytes handed back, together.
 BLOCK = 1_000_000
@@ -81,36 +80,48 @@ class ByteLevelTokens:
 
 
 class PieceTokens:
-    """A sentencepiece model; its space mark stands for a space and <0xHH> for a byte.
-
-    No piece of the vocabulary may reach over a space, so words are encoded one by
-    one, and frequent ones only once.
-    """
+    """A sentencepiece model; its space mark stands for a space and <0xHH> for a byte."""
 
     def __init__(self, model: bytes) -> None:
-        self._model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        names = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        names = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
         if any("▁" in name.lstrip("▁") for name in names):
-            raise ValueError("the model has pieces of several words")
-        self.bytes = [
-            bytes([int(name[3:-1], 16)]) if self._model.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)
-        ]
-        self._known: dict[str, list[int]] = {}
+            raise ValueError("the model has pieces that reach over a space")
+        self.bytes = [bytes([int(n[3:-1], 16)]) if pieces.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+        self._encode = pieces.encode
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return self._encode(texts, num_threads=1)
 
     def __call__(self, text: str) -> list[int]:
-        words, known = WORD_START.split(text), self._known
-        if new := list({word for word in words if word not in known}):
-            if len(known) > WORDS_HELD:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, self._model.encode(new, num_threads=1)))
-        return list(chain.from_iterable(map(known.__getitem__, words)))
+        return self._encode(text)
+
+
+class Words:
+    """Both sides' tokens of texts; sentencepiece encodes a word once while it is remembered."""
+
+    def __init__(self, side_a: ByteLevelTokens, side_b: PieceTokens) -> None:
+        self.sides = (side_a, side_b)
+        self.sizes = [np.array([len(token) for token in side.bytes]) for side in self.sides]
+        self._known: dict[str, list[int]] = {}
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Token ids of both sides, or None if side B doesn't give the text back; merged bytes always do."""
+        words, (side_a, side_b) = WORD_START.split(text), self.sides
+        if len(self._known) > WORDS_HELD:
+            self._known.clear()
+        new = list(set(words).difference(self._known))
+        for word, ids in zip(new, side_b.encode(new)):
+            same = b"".join(map(side_b.bytes.__getitem__, ids)) == b" " + word.encode()
+            self._known[word] = ids if same else [-1]
+        of_b = np.fromiter(chain.from_iterable(map(self._known.__getitem__, words)), np.int32)
+        return None if of_b.min() < 0 else (np.array(side_a(text), np.int32), of_b)
 
 
 def pieces(text: str, size: int = PIECE) -> Iterator[str]:
-    """``text`` cut at safe places after every ``size`` characters, without the spaces at the cuts."""
+    """``text`` cut at a word after every ``size`` characters, without the spaces at the cuts."""
     start = 0
-    while cut := SAFE_CUT.search(text, start + size):
+    while cut := WORD_START.search(text, start + size):
         yield text[start : cut.start()]
         start = cut.end()
     yield text[start:]
@@ -131,9 +142,8 @@ def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([from_a[columns], from_b.loc[later, columns]])
 
 
-def align_block(texts: Sequence[bytes], side_a: ByteLevelTokens, side_b: PieceTokens) -> list[tuple[np.ndarray, ...]]:
+def align_block(texts: Sequence[bytes], words: Words) -> list[tuple[np.ndarray, ...]]:
     """For each text the token ids of both sides and the number of tokens of each side in every group."""
-    sizes = [np.array([len(token) for token in side.bytes]) for side in (side_a, side_b)]
     parts: list[list[tuple[np.ndarray, ...]]] = [[] for _ in texts]
     wrong, batch, held = set(), [], 0
 
@@ -141,7 +151,7 @@ def align_block(texts: Sequence[bytes], side_a: ByteLevelTokens, side_b: PieceTo
         ids, frames = [], []
         for side, name in enumerate("ab"):
             flat = np.concatenate([piece[1 + side] for piece in batch])
-            length = sizes[side][flat]
+            length = words.sizes[side][flat]
             end = length.cumsum()
             text = np.repeat(np.arange(len(batch)), [len(piece[1 + side]) for piece in batch])
             ids.append(flat)
@@ -162,12 +172,11 @@ def align_block(texts: Sequence[bytes], side_a: ByteLevelTokens, side_b: PieceTo
         if not raw or text.encode() != raw:
             continue
         for piece in pieces(text):
-            of_a, of_b = side_a(piece), side_b(piece)
-            # Merging bytes can't change them, so side A needs no such check.
-            if b"".join(map(side_b.bytes.__getitem__, of_b)) != b" " + piece.encode():
+            tokens = words.encode(piece)
+            if tokens is None:
                 wrong.add(number)
                 break
-            batch.append((number, np.array(of_a, np.int32), np.array(of_b, np.int32)))
+            batch.append((number, *tokens))
             held += len(piece)
             if held >= BLOCK:
                 flush()
@@ -190,14 +199,14 @@ def align_tokens(docs: DataFrame, tokenizer_json: bytes, model: bytes, keys: Seq
     rows = docs.select(*keys, F.col(text).cast("binary").alias("_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        side_a, side_b = ByteLevelTokens(shared.value[0]), PieceTokens(shared.value[1])
+        words = Words(ByteLevelTokens(shared.value[0]), PieceTokens(shared.value[1]))
         for batch in batches:
             held, size = [], 0
             for row, value in enumerate(batch.column(len(keys)), 1):
                 held.append(value.as_py() or b"")
                 size += len(held[-1])
                 if size >= BLOCK or row == batch.num_rows:
-                    aligned = align_block(held, side_a, side_b)
+                    aligned = align_block(held, words)
                     columns = [pa.array([x[i] for x in aligned], kind) for i, kind in enumerate(ALIGNED.values())]
                     done = batch.slice(row - len(held), len(held)).columns[: len(keys)]
                     yield pa.RecordBatch.from_arrays([*done, *columns], [*keys, *ALIGNED])
@@ -308,6 +317,18 @@ class WrittenGroups:
         return sha.hexdigest()
 
 
+@contextmanager
+def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs inside exchange at most ``rows`` rows at a time with Python: aligned rows are long."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def document_token_alignment(
     spark: SparkSession, folder: str, tokenizer_path: str | None = None, model_path: str | None = None
 ) -> DataFrame:
@@ -322,5 +343,6 @@ def document_token_alignment(
     for path, name in ((tokenizer_path, "byte_bpe_50k.json"), (model_path, "piece_bpe_32k.model")):
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
             content.append(file.read())
-    aligned = staged(align_tokens(read_table(spark, folder, "documents"), *content), "token-alignment")
-    return describe_alignment(aligned, link_counts(aligned))
+    with rows_per_batch(spark, 500):
+        aligned = staged(align_tokens(read_table(spark, folder, "documents"), *content), "token-alignment")
+        return staged(describe_alignment(aligned, link_counts(aligned)), "alignment-figures")

@@ -95,7 +95,9 @@ def test_groups_cover_the_same_bytes(spark, files, sides):
             a, b = a + size_a, b + size_b
 
 
-def test_pieces_are_encoded_like_the_whole_text(sides):
-    text = "Ab c, don't\n d  e_ f 12 g " * 40 + sentence(3, 50)
-    for side in sides:
-        assert sum(map(side, alignment.pieces(text, 30)), []) == side(text)
+def test_pieces_and_words_are_encoded_like_the_whole_text(sides):
+    # Made up: white space of several kinds around words.
+    text = "Ab c, don't\n d  e_ f 12 g \t h\n \ti \u00a0 j ! k" * 40 + sentence(3, 50)
+    words = alignment.Words(*sides)
+    for n, side in enumerate(sides):
+        assert sum(map(side, alignment.pieces(text, 30)), []) == side(text) == words.encode(text)[n].tolist()
