@@ -22,11 +22,12 @@ OUT_OF_BOUNDS = "fora_do_limite"
 def key_counts(raw: DataFrame, spec: EntitySpec) -> DataFrame:
     """Rows per (file, key), with whether any of them holds an unstorable value.
 
-    NULL keys of one file fall into one group.
+    NULL keys of one file fall into one group.  A row without a file name can't
+    be accepted or rejected with its file, so it is an error.
     """
     landed = F.col(LANDED_COLUMN) if spec.landed else F.lit(None).cast("timestamp_ntz")
     flagged = raw.select(
-        FILE_COLUMN,
+        F.coalesce(F.col(FILE_COLUMN), F.raise_error(F.lit(f"a row of {spec.name} has no delivery file name"))).alias(FILE_COLUMN),
         F.col(spec.key).alias("_key"),
         spec.out_of_bounds().alias("_oob"),
         landed.alias("_landed"),

@@ -43,12 +43,12 @@ def reference_violations(
     relation: str,
     child_key: str = "id",
     parent_key: str = "id",
+    hot: Sequence = (),
 ) -> DataFrame:
-    """(relacao, id_filho, referencia) for non-NULL references matching no parent key."""
+    """(relacao, id_filho, referencia) for non-NULL references matching no parent key; ``hot`` as for ``keep_referenced``."""
     keys = parent.select(F.col(parent_key).alias(column)).filter(F.col(column).isNotNull())
     return (
-        child.filter(F.col(column).isNotNull())
-        .join(keys, column, "left_anti")
+        split_join(child.filter(F.col(column).isNotNull()), keys, column, "left_anti", hot)
         .select(
             F.lit(relation).alias("relacao"),
             F.col(child_key).alias("id_filho"),

@@ -45,15 +45,16 @@ def split_join(
 ) -> DataFrame:
     """``fact.join(dim, key, how)`` with the rows of ``hot`` keys joined by broadcast.
 
-    Supports inner and left-semi joins, where NULL keys never match.
+    Supports inner, left-semi and left-anti joins.  NULL keys never match, so
+    only a left-anti join keeps them.
     """
-    if how not in ("inner", "left_semi"):
-        raise ValueError(f"split_join supports inner and left_semi joins, not {how}")
+    if how not in ("inner", "left_semi", "left_anti"):
+        raise ValueError(f"split_join supports inner, left_semi and left_anti joins, not {how}")
     if not hot:
         joined = fact.join(dim, key, how)
-        return joined.select(*fact.columns) if how == "left_semi" else joined
-    is_hot = F.col(key).isin(list(hot))
+        return joined if how == "inner" else joined.select(*fact.columns)
+    is_hot = F.coalesce(F.col(key).isin(list(hot)), F.lit(False))
     hot_part = fact.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), key, how)
     cold_part = fact.filter(~is_hot).join(dim.filter(~is_hot), key, how)
     joined = hot_part.unionByName(cold_part)
-    return joined.select(*fact.columns) if how == "left_semi" else joined
+    return joined if how == "inner" else joined.select(*fact.columns)

@@ -1,12 +1,10 @@
 """Stored bronze, silver and gold layers as Parquet tables under one root.
 
-Keyed tables (the entity tables of bronze and silver) are partitioned by a
-hash bucket of their key.  An upsert reads only the buckets its batch touches,
-merges by key and rewrites just those buckets with dynamic partition
-overwrite, so the cost of a small late batch does not grow with the table.
-A failed write leaves the previous files in place; the rewrite of several
-buckets is not atomic across buckets (single writer assumed, as with any
-plain Parquet table).
+Keyed tables (the entity tables of bronze and silver) are kept by
+``strata.plans.versions``: an upsert appends its batch and rewrites only the
+buckets whose recent rows have become many, so the cost of a small late batch
+does not grow with the table, and a write that stops half-way changes nothing.
+The other tables are plain Parquet folders.
 """
 
 from __future__ import annotations
@@ -22,10 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from strata.operators.keyed import merge_upsert
+from strata.plans.versions import KeyedFiles
 from strata.specs import ENTITIES, FILE_COLUMN, LOAD_LOG_SCHEMA, gold_schema
 
-BUCKET = "bucket"
 BATCH = "lote"
 LAYERS = ("bronze", "silver", "gold")
 LOAD_LOG = "bronze.metadados_cargas"
@@ -72,9 +69,7 @@ class Warehouse:
 
     Pick ``buckets`` so one bucket of the largest table is a few hundred MB;
     by default it follows the session's shuffle partitions (at least 16).  A
-    keyed table records its bucket count when it is first written and keeps
-    it for life, because an upsert only looks for a key in the bucket the key
-    hashes to.
+    keyed table keeps the bucket count it was created with.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None,
@@ -84,7 +79,6 @@ class Warehouse:
         if buckets is None:
             buckets = max(16, int(spark.conf.get("spark.sql.shuffle.partitions", "16")))
         self.buckets = buckets
-        self._table_buckets: dict[str, int] = {}
         self.tables = tables if tables is not None else default_tables()
         self._stage_ids = itertools.count(1)
         self._session = uuid.uuid4().hex[:12]
@@ -95,14 +89,17 @@ class Warehouse:
         layer, name = table.split(".", 1)
         return f"{self.root}/{layer}/{name}"
 
+    def keyed(self, table: str) -> KeyedFiles:
+        """The files of a keyed table."""
+        d = self.tables[table]
+        return KeyedFiles(self.spark, self.path(table), d.schema, d.key, self.buckets)
+
     def _stored_schema(self, d: TableDef) -> T.StructType:
-        if d.keyed:
-            return T.StructType(list(d.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-        if d.by_batch:
-            return T.StructType(list(d.schema.fields) + [T.StructField(BATCH, T.StringType())])
-        return d.schema
+        return T.StructType([*d.schema.fields, T.StructField(BATCH, T.StringType())]) if d.by_batch else d.schema
 
     def exists(self, table: str) -> bool:
+        if self.tables[table].keyed:
+            return self.keyed(table).current() is not None
         try:
             self.spark.read.schema(self._stored_schema(self.tables[table])).parquet(self.path(table))
             return True
@@ -122,17 +119,16 @@ class Warehouse:
 
     def _create_empty(self, table: str) -> None:
         d = self.tables[table]
-        writer = self.spark.createDataFrame([], self._stored_schema(d)).write.mode("ignore")
-        if d.keyed or d.by_batch:
-            writer = writer.partitionBy(BUCKET if d.keyed else BATCH)
-        writer.parquet(self.path(table))
         if d.keyed:
-            self._record_buckets(table)
+            self.keyed(table).create()
+            return
+        writer = self.spark.createDataFrame([], self._stored_schema(d)).write.mode("ignore")
+        (writer.partitionBy(BATCH) if d.by_batch else writer).parquet(self.path(table))
         self._known_empty.add(table)
 
     # -- reads ------------------------------------------------------------
     def _read_stored(self, table: str) -> DataFrame:
-        """The stored rows (with the bucket column of keyed tables); a table not created yet reads as empty."""
+        """The stored rows of a table without a key; one not created yet reads as empty."""
         d = self.tables[table]
         schema = self._stored_schema(d)
         try:
@@ -142,6 +138,8 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
 
     def read(self, table: str) -> DataFrame:
+        if self.tables[table].keyed:
+            return self.keyed(table).read()
         return self._read_stored(table).select(*self.tables[table].schema.fieldNames())
 
     def read_once(self, table: str, delivery: Sequence[str]) -> DataFrame:
@@ -156,15 +154,8 @@ class Warehouse:
         return rows.join(chosen, [*delivery, BATCH], "left_semi").select(*self.tables[table].schema.fieldNames())
 
     def read_touched(self, table: str, keys: DataFrame) -> DataFrame:
-        """Stored rows of a keyed table in the buckets that ``keys`` hash to (partition-pruned read).
-
-        ``keys`` holds the key columns of a batch; the distinct bucket ids
-        (at most the table's bucket count) are collected to prune the scan.
-        """
-        touched = [r[BUCKET] for r in self._bucket(keys, table).select(BUCKET).distinct().collect()]
-        return self._read_stored(table).filter(F.col(BUCKET).isin(touched)).select(
-            *self.tables[table].schema.fieldNames()
-        )
+        """Stored rows of a keyed table in the buckets that ``keys``, its key columns in a batch, fall into."""
+        return self.keyed(table).read_touched(keys)
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate result once and read it back, cutting its lineage.
@@ -190,65 +181,17 @@ class Warehouse:
             return
 
     # -- writes -----------------------------------------------------------
-    def _buckets_path(self, table: str) -> str:
-        # Names starting with "_" are skipped by Parquet table reads.
-        return f"{self.path(table)}/_buckets"
-
     def bucket_count(self, table: str) -> int:
         """The bucket count a keyed table was created with (the warehouse default for a new table)."""
-        if table not in self._table_buckets:
-            try:
-                stored = self.spark.read.schema("buckets int").json(self._buckets_path(table)).first()
-            except AnalysisException as error:
-                _only_missing(error)
-                stored = None
-            self._table_buckets[table] = stored[0] if stored else self.buckets
-        return self._table_buckets[table]
-
-    def _record_buckets(self, table: str) -> None:
-        count = self.bucket_count(table)
-        self.spark.createDataFrame([(count,)], "buckets int").coalesce(1).write.mode("overwrite").json(
-            self._buckets_path(table)
-        )
-
-    def _bucket(self, df: DataFrame, table: str) -> DataFrame:
-        key = self.tables[table].key
-        h = F.xxhash64(*[F.col(k) for k in key])
-        return df.withColumn(BUCKET, F.pmod(h, F.lit(self.bucket_count(table))).cast("int"))
+        return self.keyed(table).buckets()
 
     def upsert(self, table: str, batch: DataFrame) -> None:
-        """Insert new keys and replace matched rows whole; nothing is deleted.
-
-        ``batch`` must hold each key once.  Only the buckets the batch touches
-        are read and rewritten.
-        """
-        d = self.tables[table]
-        key = list(d.key)
-        staged = self.stage(f"{table}-batch", self._bucket(batch.select(*d.schema.fieldNames()), table))
-        touched = [r[BUCKET] for r in staged.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        current = self._read_stored(table).filter(F.col(BUCKET).isin(touched))
-        merged = merge_upsert(current, staged, key)
-        self._write_buckets(table, merged)
-
-    def _write_buckets(self, table: str, df: DataFrame) -> None:
-        self._known_empty.discard(table)
-        (
-            df.hint("rebalance", F.col(BUCKET))  # a large bucket is written by several tasks
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path(table))
-        )
+        """Insert new keys and replace matched rows whole; nothing is deleted.  ``batch`` must hold each key once."""
+        self.keyed(table).upsert(batch)
 
     def replace_keyed(self, table: str, rows: DataFrame) -> None:
         """Replace a keyed table's whole content (used when loading into empty storage)."""
-        self._known_empty.discard(table)
-        d = self.tables[table]
-        df = self._bucket(rows.select(*d.schema.fieldNames()), table)
-        df.hint("rebalance", F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path(table))
-        self._record_buckets(table)
+        self.keyed(table).replace_all(rows)
 
     def overwrite(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self._known_empty.discard(table)
@@ -270,6 +213,8 @@ class Warehouse:
         df.select(*d.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH}={batch}")
 
     def is_empty(self, table: str) -> bool:
+        if self.tables[table].keyed:
+            return self.keyed(table).is_empty()
         if table in self._known_empty or not self.exists(table):
             return True
         return self.read(table).limit(1).count() == 0

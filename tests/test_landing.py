@@ -1,12 +1,15 @@
 """Deliveries in their own formats load into the same bronze tables as the raw rows they were written from."""
 
+import pandas as pd
+import pytest
+
 from strata.operators.acceptance import file_verdicts
 from strata.plans import cards
 from strata.session import new_run_folder
-from strata.sinks.files import write_landing
+from strata.sinks.files import write_landing, write_parquet_deliveries
 from strata.sources.deliveries import read_all_raw
 from strata.sources.files import read_landing
-from strata.specs import ENTITIES
+from strata.specs import ENTITIES, MEMBERS
 from strata.testing import diff, duckdb_rows
 
 
@@ -22,3 +25,43 @@ def test_native_files_give_the_same_bronze_tables_and_verdicts(spark, odd):
         expected = file_verdicts(raw[spec.name], spec).select("nome_arquivo", "linhas", "motivo").collect()
         found = file_verdicts(back[spec.name], spec).select("nome_arquivo", "linhas", "motivo")
         assert diff(found, [tuple(r) for r in expected]) == ([], [])
+
+
+# Made-up deliveries as a sender leaves them: plain files, some next to each other, some in a folder for their table.
+PLAIN = {
+    "associado.csv": "id,nome,sobrenome,idade,email\r\n1,ana,silva,30,ana@example.com\r\n",
+    "associado_2024 é+%1.csv": "id,nome,sobrenome,idade,email\r\n2,eli,,,eli@example.org\r\n",
+    "conta/conta.xml": "<rows><row><id>10</id><tipo>corrente</tipo><data_criacao>2020-01-01 10:00:00</data_criacao>"
+                       "<id_associado>1</id_associado></row></rows>",
+    "cartao.json": '[{"id": 100, "num_cartao": 9900000000000001, "nom_impresso": "ana", "id_conta": 10, "id_associado": 1,\n'
+                   ' "data_criacao": "2021-01-01T09:00:00"}]',
+}
+
+
+def test_plain_files_load_under_their_own_names(spark, tmp_path):
+    (tmp_path / "conta").mkdir()
+    for name, text in PLAIN.items():
+        (tmp_path / name).write_text(text, newline="")
+    transactions = pd.DataFrame({
+        "id": [1000], "vlr_transacao": [1.005], "des_transacao": ["taxa"], "data_movimento": ["01/01/2024 10:00:00"], "id_cartao": [100],
+    })
+    transactions.to_parquet(tmp_path / "movimento.parquet")
+    found = read_landing(spark, str(tmp_path))
+    files = {r["nome_arquivo"] for rows in found.values() for r in rows.select("nome_arquivo").collect()}
+    assert files == {name.split("/")[-1] for name in PLAIN} | {"movimento.parquet"}
+    assert found["movimento"].first()["recebido_em"] is not None
+    loaded = {(r["tabela"], r["id"]) for r in cards.bronze_from_landing(spark, str(tmp_path)).collect()}
+    assert loaded == {("associado", 1), ("associado", 2), ("conta", 10), ("cartao", 100), ("movimento", 1000)}
+
+
+def test_folders_named_after_deliveries_give_their_names(spark, odd):
+    landing = new_run_folder(spark, "landing")
+    rows = read_all_raw(spark, odd)["movimento"]
+    write_parquet_deliveries(rows, f"{landing}/movimento")
+    assert diff(read_landing(spark, landing)["movimento"], [tuple(r) for r in rows.collect()]) == ([], [])
+
+
+def test_a_row_without_a_file_name_is_an_error(spark):
+    rows = spark.createDataFrame([(1, None, None, None, None, None)], MEMBERS.raw_schema())
+    with pytest.raises(Exception, match="no delivery file name"):
+        file_verdicts(rows, MEMBERS).collect()
