@@ -63,7 +63,7 @@ def load_bronze(
     verdicts: DataFrame,
     from_empty: bool = False,
 ) -> DataFrame:
-    """Apply the accepted files among ``raw`` to the stored bronze table; return their verdict rows.
+    """Apply the accepted files among ``raw`` to the stored bronze table; return the keys that they hold.
 
     Files apply in name order on top of the stored state.  A rejected file
     changes nothing.  With ``from_empty`` the table is known to be empty and
@@ -73,9 +73,10 @@ def load_bronze(
     table = spec.bronze_table
     if from_empty:
         wh.replace_keyed(table, state)
-    else:
-        wh.upsert(table, state)
-    return verdicts
+        return wh.read(table).select(spec.key)
+    state = wh.stage(f"loaded-{spec.name}", state)
+    wh.upsert(table, state)
+    return state.select(spec.key)
 
 
 def append_log(wh: Warehouse, verdicts: DataFrame, load_time: dt.datetime) -> DataFrame:

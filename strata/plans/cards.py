@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from strata.functions.rules import DEFAULT_AS_OF, as_of_literal
 from strata.operators.acceptance import file_verdicts
+from strata.operators.skew import hot_keys
 from strata.plans import bronze as bronze_plan
 from strata.plans import pipeline
 from strata.plans import silver as silver_plan
 from strata.plans.bronze import BRONZE_STATE_SQL
 from strata.plans.layers import GOLD_FLAT, LOAD_LOG, SILVER_LOG, Warehouse
 from strata.plans.silver import SILVER_TABLES_SQL
-from strata.session import new_run_folder, staged
+from strata.session import new_run_folder
 from strata.sources import files as file_sources
 from strata.sources.deliveries import read_all_raw, read_raw
 from strata.specs import ACCOUNTS, CARDS, ENTITIES, FILE_COLUMN, MEMBERS, TRANSACTIONS, EntitySpec
@@ -131,28 +132,49 @@ def _bronze(spark: SparkSession, folder: str, spec) -> DataFrame:
     return bronze_plan.bronze_state(read_raw(spark, folder, spec), spec)
 
 
+def _kept(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Upsert the kept rows into their silver table and read it back."""
+    table = f"silver.{name}"
+    if wh.is_empty(table):
+        wh.replace_keyed(table, rows)
+    else:
+        wh.upsert(table, rows)
+    return wh.read(table)
+
+
+def _silver_up_to(spark: SparkSession, folder: str, last: EntitySpec) -> DataFrame:
+    """The silver table of ``last`` after one run from empty layers; only it and its parents are read and stored."""
+    wh, as_of = Warehouse(spark, new_run_folder(spark, f"silver-{last.name}")), as_of_literal(DEFAULT_AS_OF)
+    kept = {"associado": _kept(wh, "associado", silver_plan.clean_members(_bronze(spark, folder, MEMBERS)))}
+    if last is not MEMBERS:
+        kept["conta"] = _kept(wh, "conta", silver_plan.clean_accounts(_bronze(spark, folder, ACCOUNTS), kept["associado"], as_of))
+    if last in (CARDS, TRANSACTIONS):
+        kept["cartao"] = _kept(wh, "cartao", silver_plan.clean_cards(_bronze(spark, folder, CARDS), kept["associado"], kept["conta"]))
+    if last is TRANSACTIONS:
+        busy = hot_keys(read_raw(spark, folder, TRANSACTIONS), "id_cartao")
+        rows = silver_plan.clean_transactions(_bronze(spark, folder, TRANSACTIONS), kept["cartao"], as_of, busy)
+        kept["movimento"] = _kept(wh, "movimento", rows)
+    return kept[last.name]
+
+
 def silver_members(spark: SparkSession, folder: str) -> DataFrame:
     """silver.associado after one run from empty layers; reads member deliveries only."""
-    return silver_plan.clean_members(_bronze(spark, folder, MEMBERS))
+    return _silver_up_to(spark, folder, MEMBERS)
 
 
 def silver_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """silver.conta after one run from empty layers; reads accounts and their owners."""
-    return silver_plan.clean_accounts(
-        _bronze(spark, folder, ACCOUNTS), silver_members(spark, folder), as_of_literal(DEFAULT_AS_OF)
-    )
+    return _silver_up_to(spark, folder, ACCOUNTS)
 
 
 def silver_cards(spark: SparkSession, folder: str) -> DataFrame:
     """silver.cartao after one run from empty layers; reads cards, accounts and members."""
-    members = staged(silver_members(spark, folder), "members")
-    accounts = silver_plan.clean_accounts(_bronze(spark, folder, ACCOUNTS), members, as_of_literal(DEFAULT_AS_OF))
-    return silver_plan.clean_cards(_bronze(spark, folder, CARDS), members, accounts)
+    return _silver_up_to(spark, folder, CARDS)
 
 
 def silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """silver.movimento after one run from empty layers, without building the report."""
-    return pipeline.silver_snapshot(spark, read_all_raw(spark, folder))["movimento"]
+    return _silver_up_to(spark, folder, TRANSACTIONS)
 
 
 def silver_load_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,7 +204,7 @@ def gold_flat_append_runs(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(GOLD_FLAT)
 
 
-def two_run_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def two_run_refresh(spark: SparkSession, folder: str, only_changes: bool = False) -> DataFrame:
     """Early deliveries as of 2024-07-01, then the rest as of the default run time; gold from stored silver."""
     wh = Warehouse(spark, new_run_folder(spark, "two-run"))
     raw = read_all_raw(spark, folder)
@@ -191,11 +213,16 @@ def two_run_refresh(spark: SparkSession, folder: str) -> DataFrame:
         cut = F.lit(f"{e.name}_2024070100")
         early[e.name] = raw[e.name].filter(F.col(FILE_COLUMN) < cut)
         late[e.name] = raw[e.name].filter(F.col(FILE_COLUMN) >= cut)
-    pipeline.run(spark, early, wh, as_of=dt.datetime(2024, 7, 1))
-    pipeline.run(spark, late, wh, as_of=DEFAULT_AS_OF)
+    pipeline.run(spark, early, wh, as_of=dt.datetime(2024, 7, 1), only_changes=only_changes)
+    pipeline.run(spark, late, wh, as_of=DEFAULT_AS_OF, only_changes=only_changes)
     return wh.read(GOLD_FLAT)
 
 
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The report of ``two_run_refresh``, whose second run cleans only what the late deliveries can have changed."""
+    return two_run_refresh(spark, folder, only_changes=True)
+
+
 def export_flat_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the flat report as headed CSV and read the written records back as text."""
     from strata.sinks.csv import export_csv, read_csv_text

@@ -35,6 +35,7 @@ class RunResult:
     kept: dict[str, DataFrame] = field(default_factory=dict)
     log_rows: list[DataFrame] = field(default_factory=list)
     hot_cards: list = field(default_factory=list)
+    loaded: dict[str, DataFrame] = field(default_factory=dict)  # keys in the files loaded into each table
 
     def gold(self) -> DataFrame:
         return self.warehouse.read(GOLD_FLAT)
@@ -71,7 +72,7 @@ def load_all_bronze(
         if logged is not None:
             rows = rows.join(logged, FILE_COLUMN, "left_anti")
         verdicts = wh.stage(f"verdicts-{spec.name}", file_verdicts(rows, spec))
-        bronze_plan.load_bronze(wh, rows, spec, verdicts, from_empty=wh.is_empty(spec.bronze_table))
+        result.loaded[spec.name] = bronze_plan.load_bronze(wh, rows, spec, verdicts, from_empty=wh.is_empty(spec.bronze_table))
         return verdicts
 
     with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
@@ -156,22 +157,31 @@ def run(
     load_time: dt.datetime | None = None,
     skip_logged: bool = False,
     keep_stages: bool = False,
+    only_changes: bool = False,
 ) -> RunResult:
     """Create layers, load bronze with the log, refresh silver, publish gold, export CSV.
 
     ``as_of`` is the time that the date rules compare with; the clock at the
     start of the refresh by default.
 
+    ``only_changes`` cleans only the rows that this load, or the time since the
+    last refresh, can have changed; silver ends up the same.
+
     The run's staged intermediates are deleted at the end unless
     ``keep_stages`` is set (``RunResult.verdicts`` and ``kept`` read them).
     """
+    from strata.plans.refresh import Refresh
     from strata.sinks.csv import export_csv
 
     result = RunResult(wh)
     wh.create_layers()
     load_time = load_time or run_started()
+    refresh = Refresh(wh, as_of or load_time) if only_changes else None
     load_all_bronze(wh, raw, load_time, result, skip_logged=skip_logged)
-    refresh_silver(wh, as_of_literal(as_of), result)
+    if refresh is None:
+        refresh_silver(wh, as_of_literal(as_of), result)
+    else:
+        refresh.run(result)
     log_silver(wh, result, load_time)
     publish_gold(wh, gold_mode, hot_cards=result.hot_cards)
     if export_path is not None:
