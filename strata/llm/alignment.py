@@ -23,9 +23,9 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -44,7 +44,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # A single space between other characters always starts a new token on both sides.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
 PIECE = 50_000
-WORDS_HELD = 200_000
+WORDS_HELD = 400_000
 # So many characters are aligned, and texts of so many bytes handed back, together.
 BLOCK = 1_000_000
 
@@ -73,10 +73,10 @@ class ByteLevelTokens:
         self.bytes = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             self.bytes[i] = token
-        self._encode = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._encode = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
 
-    def __call__(self, text: str) -> list[int]:
-        return self._encode(" " + text)
+    def __call__(self, text: str) -> np.ndarray:
+        return self._encode(" " + text).astype(np.int32)
 
 
 class PieceTokens:
@@ -103,7 +103,7 @@ class Words:
     def __init__(self, side_a: ByteLevelTokens, side_b: PieceTokens) -> None:
         self.sides = (side_a, side_b)
         self.sizes = [np.array([len(token) for token in side.bytes]) for side in self.sides]
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}  # ids as 32-bit numbers
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Token ids of both sides, or None if side B doesn't give the text back; merged bytes always do."""
@@ -113,9 +113,9 @@ class Words:
         new = list(set(words).difference(self._known))
         for word, ids in zip(new, side_b.encode(new)):
             same = b"".join(map(side_b.bytes.__getitem__, ids)) == b" " + word.encode()
-            self._known[word] = ids if same else [-1]
-        of_b = np.fromiter(chain.from_iterable(map(self._known.__getitem__, words)), np.int32)
-        return None if of_b.min() < 0 else (np.array(side_a(text), np.int32), of_b)
+            self._known[word] = array("i", ids if same else [-1]).tobytes()
+        of_b = np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.int32)
+        return None if of_b.min() < 0 else (side_a(text), of_b)
 
 
 def pieces(text: str, size: int = PIECE) -> Iterator[str]:

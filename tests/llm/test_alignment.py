@@ -100,4 +100,5 @@ def test_pieces_and_words_are_encoded_like_the_whole_text(sides):
     text = "Ab c, don't\n d  e_ f 12 g \t h\n \ti \u00a0 j ! k" * 40 + sentence(3, 50)
     words = alignment.Words(*sides)
     for n, side in enumerate(sides):
-        assert sum(map(side, alignment.pieces(text, 30)), []) == side(text) == words.encode(text)[n].tolist()
+        cut = [i for piece in alignment.pieces(text, 30) for i in side(piece)]
+        assert cut == list(side(text)) == words.encode(text)[n].tolist()
