@@ -22,9 +22,10 @@ def map_texts(
 
     ``start`` runs once per task and returns the function that maps one text to
     one value per field.  Texts cross to Python as Arrow buffers, are handled
-    one at a time, and a null text counts as empty.
+    one at a time, and a null text counts as empty.  A column of ``df`` named like
+    a field is replaced by it.
     """
-    keys = [c for c in df.columns if c != text]
+    keys = [c for c in df.columns if c != text and c not in fields]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keys).schema])
     added = ", ".join(f"`{name}` {_DDL[kind]}" for name, kind in fields.items())
 
