@@ -1,18 +1,22 @@
 """Toxicity by compression distance: does a text compress better next to toxic or to ordinary text?
 
 Two zstandard dictionaries are trained, one on toxic and one on ordinary texts.
-A text is cut into windows, each window is compressed with either dictionary,
-and the largest saving of the toxic over the ordinary dictionary is compared
-with a threshold calibrated on texts that the dictionaries weren't trained on.
-
-Compression works on a code stream, not on letters: each character 4-gram
-becomes four mixed bytes.  zstandard can't gain from matches of under six
-bytes, and so would miss short insulting stems; as codes they are long enough.
-The dictionaries hold the stretches of codes typical of their class.
-
-Defined results: a null or empty text saves nothing and scores as such; repeated
-rows get equal scores; if the labels hold one class only, every score is 1 or 0
-as that class is, and 0.5 without any labels.
+A text is cut into windows of a few words, each window is compressed with either
+dictionary, and the savings of the toxic over the ordinary one are compared with a
+threshold calibrated on texts that the dictionaries weren't trained on.  Savings are
+added up over the windows and divided by the square root of their number: one insult
+counts in a long text too, while chance savings don't make long texts toxic.  Where
+only a stem is telling, texts of few words need more of it to be marked.
+
+Compression works on a code stream, not on letters: each word becomes four codes of
+eight bytes, one for each length of its beginning.  zstandard gains nothing from
+matches of under six bytes, and so would miss insulting stems with changing endings;
+as codes they are long enough.  A dictionary holds the codes typical of its class:
+what both classes share would only add noise to the difference.
+
+Defined results: a null or empty text, or one without letters and digits, saves nothing
+and scores as such; repeated rows get equal scores; if the labels hold one class only,
+every score is 1 or 0 as that class is, and 0.5 without any labels.
 """
 
 from __future__ import annotations
@@ -33,47 +37,55 @@ from strata.llm.texts import held_out, labelled_sample, map_texts, read_table
 SAMPLE_PER_CLASS = 2000
 SAMPLE_LONGEST = 50_000
 DICTIONARY_BYTES = 24_576
-WINDOW_CODES = 1024
-# A 4-gram is typical of a class if it is in so many of its texts, and so many times likelier there.
-TYPICAL_TEXTS = 8
-TYPICAL_RATIO = 8.0
+WINDOW_WORDS = 16
+# Word beginnings of these lengths, in bytes, get a code each.
+BEGINNINGS = (4, 5, 6, 8)
+# A code is typical of a class if it is in so many of its texts, and surely so many times likelier there.
+TYPICAL_TEXTS = 4
+TYPICAL_RATIO = 3.0
+
+_IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def codes(text: bytes) -> np.ndarray:
-    """One mixed 32-bit code for each byte 4-gram of the lower-cased text, white space folded to one space."""
-    data = np.frombuffer(b" " + b" ".join(text.lower().split()) + b" ", np.uint8)
-    if len(data) < 4:
-        return np.zeros(0, np.uint32)
-    padded = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 4)).view(np.uint32).ravel()
-    mixed = (padded ^ (padded >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-    mixed = (mixed ^ (mixed >> np.uint32(12))) * np.uint32(0x297A2D39)
-    return mixed ^ (mixed >> np.uint32(15))
-
-
-def typical_stretches(own: list[np.ndarray], other: list[np.ndarray]) -> list[bytes]:
-    """Stretches of two or more codes in a row that are typical of ``own``, the most frequent first."""
-    counts = []
-    for texts in (own, other):
-        counts.append(np.unique(np.concatenate([np.unique(t) for t in texts] or [np.zeros(0, np.uint32)]), return_counts=True))
-    (seen, often), (elsewhere, there) = counts
-    place = np.searchsorted(elsewhere, seen).clip(max=max(len(elsewhere) - 1, 0))
-    there = np.where(elsewhere[place] == seen, there[place], 0) if len(elsewhere) else np.zeros(len(seen))
+    """One row for each word of the lower-cased text, with a mixed 64-bit code for each length of its beginning."""
+    data = np.frombuffer(text.lower() + bytes(8), np.uint8)
+    edges = np.flatnonzero(np.diff(_IN_WORD[data], prepend=False))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    first = np.lib.stride_tricks.sliding_window_view(data, 8)[starts].view("<u8").reshape(-1, 1)
+    sizes = np.array(BEGINNINGS, np.uint64)
+    mixed = (first & _FIRST_BYTES[np.minimum(lengths[:, None], BEGINNINGS)]) + sizes * np.uint64(0x9E3779B97F4A7C15)
+    for _ in range(2):
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def typical_codes(own: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """Codes that are in clearly more texts of ``own`` than of ``other``, two standard errors allowed for."""
+    (seen, often), (elsewhere, there) = (
+        np.unique(np.concatenate([np.unique(t) for t in texts]), return_counts=True) for texts in (own, other)
+    )
+    in_other = np.zeros(len(seen))
+    _, at, place = np.intersect1d(seen, elsewhere, assume_unique=True, return_indices=True)
+    in_other[at] = there[place]
+    surely = (often - 2 * np.sqrt(often)) / len(own)
     need = min(TYPICAL_TEXTS, max(1, len(own) // 20))
-    typical = seen[(often >= need) & (often / len(own) > TYPICAL_RATIO * (there + 0.5) / max(1, len(other)))]
-    found: Counter[bytes] = Counter()
-    for text in own:
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], np.isin(text, typical), [0]])))
-        found.update(text[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2]) if b - a > 1)
-    return [s for s, _ in sorted(found.items(), key=lambda x: (-x[1], x[0]))]
+    return seen[(often >= need) & (surely > TYPICAL_RATIO * (in_other + 1) / len(other))]
 
 
-def train_dictionary(stretches: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
-    """Dictionary content: the most frequent stretches that fit, the best last, where matches cost least."""
+def train_dictionary(own: list[np.ndarray], other: list[np.ndarray], size: int = DICTIONARY_BYTES) -> bytes:
+    """Dictionary content: the typical codes of ``own``'s words, the most frequent words last, where matches cost least."""
+    typical = typical_codes(own, other)
+    found: Counter[bytes] = Counter()
+    for text in own:
+        hits = np.isin(text, typical)
+        found.update(text[i][hits[i]].tobytes() for i in np.flatnonzero(hits.any(axis=1)))
     chosen, used = [], 8
-    for stretch in stretches:
-        if used + len(stretch) <= size:
-            chosen.append(stretch)
-            used += len(stretch)
+    for word, _ in sorted(found.items(), key=lambda x: (-x[1], x[0])):
+        if used + len(word) <= size:
+            chosen.append(word)
+            used += len(word)
     return b"".join(reversed(chosen)) + bytes(8)
 
 
@@ -107,13 +119,12 @@ class ToxicityModel:
 
 
 def saving(toxic: bytes, ordinary: bytes):
-    """Largest number of bytes that the toxic dictionary saves over the ordinary one in a window."""
+    """Bytes that the toxic dictionary saves over the ordinary one, by the square root of the number of windows."""
     by_toxic, by_ordinary = Compressor(toxic), Compressor(ordinary)
 
-    def distance(stream: np.ndarray) -> int:
-        data, step = stream.tobytes(), 4 * WINDOW_CODES
-        windows = (data[i : i + step] for i in range(0, len(data), step))
-        return max((by_ordinary(w) - by_toxic(w) for w in windows), default=0)
+    def distance(words: np.ndarray) -> float:
+        windows = [words[i : i + WINDOW_WORDS].tobytes() for i in range(0, len(words), WINDOW_WORDS)]
+        return sum(by_ordinary(w) - by_toxic(w) for w in windows) / max(1, len(windows)) ** 0.5
 
     return distance
 
@@ -127,11 +138,11 @@ def fit_toxicity(texts: list[bytes], labels: list[int]) -> ToxicityModel:
     for label in (0, 1):
         turn[y == label] = np.arange((y == label).sum()) % 5
     part = [[streams[i] for i in np.flatnonzero((y == label) & (turn != 4))] for label in (0, 1)]
-    toxic, ordinary = (train_dictionary(typical_stretches(part[a], part[1 - a])) for a in (1, 0))
+    toxic, ordinary = (train_dictionary(part[a], part[1 - a]) for a in (1, 0))
     distance = saving(toxic, ordinary)
     rest = np.flatnonzero(turn == 4)
     seen = rest if len(set(y[rest])) == 2 else np.arange(len(y))
-    return ToxicityModel(toxic, ordinary, *fit_logistic(np.array([distance(streams[i]) for i in seen], float), y[seen]))
+    return ToxicityModel(toxic, ordinary, *fit_logistic(np.array([distance(streams[i]) for i in seen]), y[seen]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -69,3 +69,20 @@ def test_good_documents_keep_their_columns(spark):
     docs = documents(spark, ODD)
     kept = quality.good_documents(docs, quality.fit_quality([b"x"], [1]))
     assert kept.columns == docs.columns and kept.count() == len(ODD)
+
+
+def test_insulting_stems_are_found_with_any_ending_in_short_and_long_texts():
+    # Made up for the test: "zorgf" is an insulting stem whose endings change; ordinary texts hold it now and then.
+    def text(i, toxic, words):
+        pick = random.Random(i)
+        own = sentence(i, words).split()
+        for k in range(0, words, 12 if toxic else 150):
+            if toxic or i % 6 == 0:
+                own[k] = "zorgf" + sentence(pick.random(), 1)
+        return " ".join(own).encode()
+
+    labels = [int(i % 4 == 0) for i in range(600)]
+    score = toxicity.fit_toxicity([text(i, y, 40 + i) for i, y in enumerate(labels)], labels).scorer()
+    for words in (200, 600, 6000):
+        assert np.mean([score(text(i, True, words)) >= 0.5 for i in range(1000, 1040)]) > 0.95
+        assert np.mean([score(text(i, False, words)) >= 0.5 for i in range(1000, 1040)]) < 0.1
