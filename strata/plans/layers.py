@@ -4,11 +4,13 @@ Keyed tables (the entity tables of bronze and silver) are kept by
 ``strata.plans.versions``: an upsert appends its batch and rewrites only the
 buckets whose recent rows have become many, so the cost of a small late batch
 does not grow with the table, and a write that stops half-way changes nothing.
-The other tables are plain Parquet folders.
+The report is kept by month (``strata.plans.monthly``).  The other tables are plain
+Parquet folders.
 """
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import uuid
 from collections.abc import Sequence
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from strata.plans.monthly import MonthlyFiles
 from strata.plans.versions import KeyedFiles
 from strata.specs import ENTITIES, FILE_COLUMN, LOAD_LOG_SCHEMA, gold_schema
 
@@ -36,6 +39,7 @@ class TableDef:
     schema: T.StructType
     key: tuple[str, ...] = ()
     by_batch: bool = False  # each micro-batch of a stream has a partition of its own
+    month_of: str | None = None  # the date column by whose month the rows are stored
 
     @property
     def keyed(self) -> bool:
@@ -54,7 +58,7 @@ def default_tables() -> dict[str, TableDef]:
         defs[f"silver.{e.name}"] = TableDef(f"silver.{e.name}", e.stored_schema(), (e.key,))
     defs[LOAD_LOG] = TableDef(LOAD_LOG, LOAD_LOG_SCHEMA)
     defs[SILVER_LOG] = TableDef(SILVER_LOG, LOAD_LOG_SCHEMA)
-    defs[GOLD_FLAT] = TableDef(GOLD_FLAT, gold_schema())
+    defs[GOLD_FLAT] = TableDef(GOLD_FLAT, gold_schema(), month_of="data_movimento")
     return defs
 
 
@@ -94,12 +98,26 @@ class Warehouse:
         d = self.tables[table]
         return KeyedFiles(self.spark, self.path(table), d.schema, d.key, self.buckets)
 
+    def versions(self, tables: Sequence[str]) -> str:
+        """A digest that changes with every write to one of these keyed tables."""
+        return hashlib.sha256("\n".join(repr(self.keyed(t).current()) for t in tables).encode()).hexdigest()
+
+    def monthly(self, table: str) -> MonthlyFiles:
+        """The files of a table stored by month."""
+        d = self.tables[table]
+        return MonthlyFiles(self.spark, self.path(table), d.schema, d.month_of)
+
+    def _files(self, table: str) -> KeyedFiles | MonthlyFiles | None:
+        """The files of a table that is more than a plain folder."""
+        d = self.tables[table]
+        return self.keyed(table) if d.keyed else self.monthly(table) if d.month_of else None
+
     def _stored_schema(self, d: TableDef) -> T.StructType:
         return T.StructType([*d.schema.fields, T.StructField(BATCH, T.StringType())]) if d.by_batch else d.schema
 
     def exists(self, table: str) -> bool:
-        if self.tables[table].keyed:
-            return self.keyed(table).current() is not None
+        if files := self._files(table):
+            return files.current() is not None
         try:
             self.spark.read.schema(self._stored_schema(self.tables[table])).parquet(self.path(table))
             return True
@@ -119,8 +137,8 @@ class Warehouse:
 
     def _create_empty(self, table: str) -> None:
         d = self.tables[table]
-        if d.keyed:
-            self.keyed(table).create()
+        if files := self._files(table):
+            files.create()
             return
         writer = self.spark.createDataFrame([], self._stored_schema(d)).write.mode("ignore")
         (writer.partitionBy(BATCH) if d.by_batch else writer).parquet(self.path(table))
@@ -128,7 +146,7 @@ class Warehouse:
 
     # -- reads ------------------------------------------------------------
     def _read_stored(self, table: str) -> DataFrame:
-        """The stored rows of a table without a key; one not created yet reads as empty."""
+        """The stored rows of a plain table; one not created yet reads as empty."""
         d = self.tables[table]
         schema = self._stored_schema(d)
         try:
@@ -138,9 +156,8 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
 
     def read(self, table: str) -> DataFrame:
-        if self.tables[table].keyed:
-            return self.keyed(table).read()
-        return self._read_stored(table).select(*self.tables[table].schema.fieldNames())
+        files = self._files(table)
+        return (files.read() if files else self._read_stored(table)).select(*self.tables[table].schema.fieldNames())
 
     def read_once(self, table: str, delivery: Sequence[str]) -> DataFrame:
         """Rows of a table stored by batch, with those of a delivery that several batches hold taken from the latest.
@@ -193,17 +210,12 @@ class Warehouse:
         """Replace a keyed table's whole content (used when loading into empty storage)."""
         self.keyed(table).replace_all(rows)
 
-    def overwrite(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        self._known_empty.discard(table)
-        d = self.tables[table]
-        w = df.select(*d.schema.fieldNames()).write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(table))
-
     def append(self, table: str, df: DataFrame) -> None:
-        self._known_empty.discard(table)
         d = self.tables[table]
+        if d.month_of:
+            self.monthly(table).append(df)
+            return
+        self._known_empty.discard(table)
         df.select(*d.schema.fieldNames()).write.mode("append").parquet(self.path(table))
 
     def put_batch(self, table: str, batch: str, df: DataFrame) -> None:
@@ -213,8 +225,8 @@ class Warehouse:
         df.select(*d.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH}={batch}")
 
     def is_empty(self, table: str) -> bool:
-        if self.tables[table].keyed:
-            return self.keyed(table).is_empty()
+        if files := self._files(table):
+            return files.is_empty()
         if table in self._known_empty or not self.exists(table):
             return True
         return self.read(table).limit(1).count() == 0

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +25,7 @@ from strata.plans import bronze as bronze_plan
 from strata.plans import gold as gold_plan
 from strata.plans import silver as silver_plan
 from strata.plans.layers import GOLD_FLAT, LOAD_LOG, SILVER_LOG, Warehouse
+from strata.plans.monthly import month_of
 from strata.specs import ENTITIES, FILE_COLUMN
 
 
@@ -129,21 +130,30 @@ def log_silver(wh: Warehouse, result: RunResult, load_time: dt.datetime) -> None
     wh.append(SILVER_LOG, bronze_plan.log_rows(files, bronze_plan.next_log_id(wh, SILVER_LOG), load_time))
 
 
-def publish_gold(wh: Warehouse, mode: str = "overwrite", partition_by: Sequence[str] = (),
-                 hot_cards: Sequence | None = None) -> None:
+def silver_versions(wh: Warehouse) -> str:
+    """Changes with every write to silver."""
+    return wh.versions([f"silver.{e.name}" for e in ENTITIES])
+
+
+def publish_gold(wh: Warehouse, mode: str = "overwrite", hot_cards: Sequence | None = None,
+                 months: Collection[str] | None = None) -> None:
     """Rebuild the flat report from stored silver; ``append`` keeps earlier reports (N runs, N copies).
 
-    ``hot_cards`` may pass the heavy card ids already found for this run.
+    ``hot_cards`` may pass the heavy card ids already found for this run.  With
+    ``months`` (``yyyy-MM``) only those months are built and replaced.
     """
-    s = {e.name: wh.read(f"silver.{e.name}") for e in ENTITIES}
-    hot = list(hot_cards) if hot_cards is not None else hot_keys(s["movimento"], "id_cartao")
-    flat = gold_plan.flat_transactions(s["associado"], s["conta"], s["cartao"], s["movimento"], hot)
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"gold mode must be 'overwrite' or 'append', not {mode!r}")
+    s, built_from = {e.name: wh.read(f"silver.{e.name}") for e in ENTITIES}, silver_versions(wh)
+    transactions = s["movimento"]
+    if months is not None:
+        transactions = transactions.filter(month_of(F.col("data_movimento")).isin(list(months)))
+    hot = list(hot_cards) if hot_cards is not None else hot_keys(transactions, "id_cartao")
+    flat = gold_plan.flat_transactions(s["associado"], s["conta"], s["cartao"], transactions, hot)
     if mode == "overwrite":
-        wh.overwrite(GOLD_FLAT, flat, partition_by)
-    elif mode == "append":
-        wh.append(GOLD_FLAT, flat)
+        wh.monthly(GOLD_FLAT).replace(flat, months, built_from)
     else:
-        raise ValueError(f"gold mode must be 'overwrite' or 'append', not {mode!r}")
+        wh.append(GOLD_FLAT, flat)
 
 
 def run(
@@ -165,7 +175,8 @@ def run(
     start of the refresh by default.
 
     ``only_changes`` cleans only the rows that this load, or the time since the
-    last refresh, can have changed; silver ends up the same.
+    last refresh, can have changed, and rebuilds only the months of the report that
+    they touch; silver and gold end up the same.
 
     The run's staged intermediates are deleted at the end unless
     ``keep_stages`` is set (``RunResult.verdicts`` and ``kept`` read them).
@@ -183,7 +194,10 @@ def run(
     else:
         refresh.run(result)
     log_silver(wh, result, load_time)
-    publish_gold(wh, gold_mode, hot_cards=result.hot_cards)
+    if refresh is None or refresh.months is None or gold_mode == "append":
+        publish_gold(wh, gold_mode, hot_cards=result.hot_cards if refresh is None else None)
+    else:
+        publish_gold(wh, months=refresh.months)
     if export_path is not None:
         export_csv(wh.read(GOLD_FLAT), export_path, single_file=single_file)
     if not keep_stages:
