@@ -46,6 +46,21 @@ def replace_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(files.makeQualified(written), files.makeQualified(target), options)
 
 
+def put_in_place(spark: SparkSession, written: str, path: str) -> str | None:
+    """Rename the folder ``written`` to ``path``; what ``path`` held is kept beside it, under the name returned."""
+    new, files = _path(spark, written)
+    target, earlier = _path(spark, path)[0], None
+    if files.exists(target):
+        earlier = f"{path.rstrip('/')}.earlier-{uuid.uuid4().hex[:12]}"
+        if not files.rename(target, _path(spark, earlier)[0]):
+            raise FileExistsError(f"can't set {path} aside")
+    if not files.rename(new, target):
+        if earlier:
+            files.rename(_path(spark, earlier)[0], target)
+        raise FileExistsError(f"can't put {written} in place of {path}")
+    return earlier
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path``, sorted; none if it doesn't exist."""
     found, files = _path(spark, path)

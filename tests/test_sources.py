@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
 
 from strata.operators.acceptance import bounds_violations
 from strata.session import new_run_folder
@@ -10,6 +12,7 @@ from strata.sinks.files import write_xml_deliveries
 from strata.specs import TRANSACTIONS
 from strata.sinks import files as sinks
 from strata.sinks import jdbc
+from strata.sinks.csv import export_csv, read_csv_text
 from strata.sources import files as sources
 from strata.testing import diff
 
@@ -91,8 +94,6 @@ def test_preview_is_the_smallest_ids_with_nulls_last(spark, odd):
 
 
 def test_csv_export_renders_exact_text(spark):
-    from strata.sinks.csv import export_csv, read_csv_text
-
     df = spark.createDataFrame(
         [(Decimal("10.50"), 9900000000000001, dt.datetime(2024, 2, 1), dt.datetime(2021, 1, 1, 9), "a, \"b\"", None)],
         "v decimal(10,2), n bigint, data_movimento timestamp_ntz, t timestamp_ntz, s string, z string",
@@ -116,3 +117,15 @@ def test_very_large_amounts_are_reported_in_plain_digits(spark):
     rows = [(i, v, "x", "01/01/2024 00:00:00", 1, "m", dt.datetime(2024, 1, 1)) for i, v in enumerate([1e30, -2.5e29, 1.5e8, 12.0])]
     found = bounds_violations(spark.createDataFrame(rows, TRANSACTIONS.raw_schema()), TRANSACTIONS)
     assert {r["id"]: r["valor"] for r in found.collect()} == {0: "1" + "0" * 30, 1: "-25" + "0" * 28, 2: "150000000"}
+
+
+def test_a_failing_export_leaves_the_earlier_one(spark):
+    path = f"{new_run_folder(spark, 'csv-swap')}/report"
+    first, second = (spark.createDataFrame([(v,)], "nome string") for v in ("first", "second"))
+    assert export_csv(first, path) is None
+    with pytest.raises(Exception, match="stopped"):
+        export_csv(second.select(F.raise_error(F.lit("stopped")).cast("string").alias("nome")), path)
+    assert read_csv_text(spark, path, ["nome"]).collect() == first.collect()
+    earlier = export_csv(second, path)
+    assert read_csv_text(spark, path, ["nome"]).collect() == second.collect()
+    assert read_csv_text(spark, earlier, ["nome"]).collect() == first.collect()
