@@ -129,3 +129,16 @@ def test_a_failing_export_leaves_the_earlier_one(spark):
     earlier = export_csv(second, path)
     assert read_csv_text(spark, path, ["nome"]).collect() == second.collect()
     assert read_csv_text(spark, earlier, ["nome"]).collect() == first.collect()
+
+
+def test_many_small_deliveries_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    from strata.sinks import named_files
+
+    monkeypatch.setattr(named_files, "FILES_PER_TASK", 1)
+    rows = spark.createDataFrame([(i, "a", "b", 1, None, f"associado_{i % 7} é%.csv") for i in range(21)],
+                                 "id bigint, nome string, sobrenome string, idade int, email string, nome_arquivo string")
+    sinks.write_csv_deliveries(rows, str(tmp_path), sources.MEMBER_CSV_COLUMNS)
+    assert sorted(p.name for p in tmp_path.iterdir()) == [f"associado_{i} é%.csv" for i in range(7)]
+    assert diff(sources.read_members_csv(spark, str(tmp_path)), [tuple(r) for r in rows.collect()]) == ([], [])
+    with pytest.raises(Exception, match="already there"):
+        sinks.write_csv_deliveries(rows, str(tmp_path), sources.MEMBER_CSV_COLUMNS)
