@@ -10,6 +10,7 @@ from strata.operators.acceptance import bounds_violations
 from strata.session import new_run_folder
 from strata.sinks.files import write_xml_deliveries
 from strata.specs import TRANSACTIONS
+from strata.sinks import csv as csv_sink
 from strata.sinks import files as sinks
 from strata.sinks import jdbc
 from strata.sinks.csv import export_csv, read_csv_text
@@ -142,3 +143,11 @@ def test_many_small_deliveries_are_written_by_several_tasks(spark, tmp_path, mon
     assert diff(sources.read_members_csv(spark, str(tmp_path)), [tuple(r) for r in rows.collect()]) == ([], [])
     with pytest.raises(Exception, match="already there"):
         sinks.write_csv_deliveries(rows, str(tmp_path), sources.MEMBER_CSV_COLUMNS)
+
+
+def test_an_export_is_split_into_files_that_one_task_can_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_sink, "ROWS_PER_FILE", 2)
+    rows = spark.range(5).coalesce(1)
+    export_csv(rows, f"{tmp_path}/report")
+    assert len(list((tmp_path / "report").glob("part-*.csv"))) == 3
+    assert diff(read_csv_text(spark, f"{tmp_path}/report", ["id"]), [(str(i),) for i in range(5)]) == ([], [])
