@@ -28,3 +28,10 @@ def test_transaction_scan_prunes_columns_and_pushes_filters(spark, small):
     plan = _plan(silver["movimento"].select("id_cartao"))
     assert "PushedFilters: [IsNotNull(id), IsNotNull(nome_arquivo)" in plan
     assert "recebido_em" not in plan.split("movimento.parquet")[1].split("\n")[0]
+
+
+def test_redeliveries_are_counted_without_a_distinct_pass(spark, small):
+    from strata.plans import audits
+
+    plan = audits.exact_redeliveries(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "count(1)" in plan and "count(distinct" not in plan and "Expand" not in plan
