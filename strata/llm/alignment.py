@@ -23,12 +23,11 @@ import hashlib
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -44,7 +43,9 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # A single space between other characters always starts a new token on both sides.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
 PIECE = 50_000
+# Aligned words are remembered until there are so many, or so many tokens in them.
 WORDS_HELD = 400_000
+TOKENS_HELD = 4_000_000
 # So many characters are aligned, and texts of so many bytes handed back, together.
 BLOCK = 1_000_000
 
@@ -78,6 +79,17 @@ class ByteLevelTokens:
     def __call__(self, text: str) -> np.ndarray:
         return self._encode(" " + text).astype(np.int32)
 
+    def encode(self, words: list[str]) -> np.ndarray:
+        """The ids of all words, one after another."""
+        # White space at the edge of a word would go together with the next word's space.
+        parts, start = [], 0
+        for end in [*(i for i, word in enumerate(words) if word != word.strip()), len(words)]:
+            if start < end:
+                parts.append(self(" ".join(words[start:end])))
+            parts += [self(word) for word in words[end : end + 1]]
+            start = end + 1
+        return np.concatenate(parts)
+
 
 class PieceTokens:
     """A sentencepiece model; its space mark stands for a space and <0xHH> for a byte."""
@@ -97,25 +109,85 @@ class PieceTokens:
         return self._encode(text)
 
 
+def overlaps(start_a: np.ndarray, start_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of tokens (numbers on side A and on side B) that share a byte; both sides cover the same bytes in order.
+
+    Of two overlapping tokens one starts inside the other, so it finds its partner.
+    """
+    of_a = np.searchsorted(start_b, start_a, "right") - 1
+    of_b = np.searchsorted(start_a, start_b, "right") - 1
+    later = np.flatnonzero(start_a[of_b] != start_b)  # those that start together were found from side A
+    return np.concatenate([np.arange(len(start_a)), of_b[later]]), np.concatenate([of_a, later])
+
+
 class Words:
-    """Both sides' tokens of texts; sentencepiece encodes a word once while it is remembered."""
+    """Aligned tokens of texts.  Both sides start a token at each word, so a word is aligned once while it is remembered."""
 
     def __init__(self, side_a: ByteLevelTokens, side_b: PieceTokens) -> None:
         self.sides = (side_a, side_b)
         self.sizes = [np.array([len(token) for token in side.bytes]) for side in self.sides]
-        self._known: dict[str, bytes] = {}  # ids as 32-bit numbers
-
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """Token ids of both sides, or None if side B doesn't give the text back; merged bytes always do."""
-        words, (side_a, side_b) = WORD_START.split(text), self.sides
-        if len(self._known) > WORDS_HELD:
-            self._known.clear()
-        new = list(set(words).difference(self._known))
-        for word, ids in zip(new, side_b.encode(new)):
-            same = b"".join(map(side_b.bytes.__getitem__, ids)) == b" " + word.encode()
-            self._known[word] = array("i", ids if same else [-1]).tobytes()
-        of_b = np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.int32)
-        return None if of_b.min() < 0 else (side_a(text), of_b)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}  # numbers of words
+        self._wrong = np.zeros(0, bool)  # by word: side B doesn't give it back
+        self._values = [np.zeros(0, np.int32) for _ in ALIGNED]
+        self._ends = [np.zeros(1, np.int64) for _ in ALIGNED]  # by word, after a zero
+
+    def _given_back(self, words: list[bytes], ids: np.ndarray, held: np.ndarray) -> np.ndarray:
+        """Whether the tokens ``ids`` of side B, which hold ``held`` bytes of each word, are the word's own bytes."""
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        same = size == held
+        found = np.frombuffer(b"".join(map(self.sides[1].bytes.__getitem__, ids.tolist())), np.uint8)[np.repeat(same, held)]
+        wanted = np.frombuffer(b"".join(words), np.uint8)[np.repeat(same, size)]
+        same[np.repeat(np.flatnonzero(same), size[same])[found != wanted]] = False
+        return same
+
+    def _learn(self, words: list[str]) -> None:
+        """Align new words; merged bytes always give a word back, side B is checked."""
+        raw = [b" " + word.encode() for word in words]
+        of_b = self.sides[1].encode(words)
+        ids = [self.sides[0].encode(words), np.fromiter(chain.from_iterable(of_b), np.int32)]
+        sizes = [size[found] for size, found in zip(self.sizes, ids)]
+        word_ends = np.fromiter(map(len, raw), np.int64, len(raw)).cumsum()
+        number = [np.searchsorted(word_ends, sizes[0].cumsum()), np.repeat(np.arange(len(words)), list(map(len, of_b)))]
+        right = self._given_back(raw, ids[1], np.bincount(number[1], sizes[1], len(words)).astype(np.int64))
+
+        ids, sizes, number = ([x[right[n]] for x, n in zip(both, number)] for both in (ids, sizes, number))
+        ends = [size.cumsum() for size in sizes]
+        a, b = overlaps(*(end - size for end, size in zip(ends, sizes)))
+        together = ends[0][a] == ends[1][b]
+        last = [np.sort(x[together]) for x in (a, b)]
+        values = [*ids, *(np.diff(x, prepend=-1) for x in last)]
+        for column, (new, of_word) in enumerate(zip(values, [*number, *[number[0][last[0]]] * 2])):
+            self._values[column] = np.concatenate([self._values[column], new.astype(np.int32)])
+            ends_here = self._ends[column][-1] + np.bincount(of_word, minlength=len(words)).cumsum()
+            self._ends[column] = np.concatenate([self._ends[column], ends_here])
+        self._known.update(zip(words, range(len(self._known), len(self._known) + len(words))))
+        self._wrong = np.concatenate([self._wrong, ~right])
+
+    def encode_all(self, texts: Sequence[str]) -> list[tuple[np.ndarray, ...] | None]:
+        """For each text the columns of ``ALIGNED``, or None if side B doesn't give the text back."""
+        split = [WORD_START.split(text) for text in texts]
+        words = list(chain.from_iterable(split))
+        if len(self._known) > WORDS_HELD or len(self._values[0]) > TOKENS_HELD:
+            self._forget()
+        if new := list(set(words).difference(self._known)):
+            self._learn(new)
+        place = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
+        edges = np.cumsum([0, *map(len, split)])
+        columns = []
+        for values, ends in zip(self._values, self._ends):
+            n = ends[place + 1] - ends[place]
+            stop = n.cumsum()
+            found = values[np.arange(stop[-1]) + np.repeat(ends[place + 1] - stop, n)]
+            cuts = np.concatenate([[0], stop])[edges].tolist()
+            columns.append([found[i:j] for i, j in zip(cuts, cuts[1:])])
+        wrong = np.logical_or.reduceat(self._wrong[place], edges[:-1])
+        return [None if bad else aligned for bad, aligned in zip(wrong, zip(*columns))]
+
+    def encode(self, text: str) -> tuple[np.ndarray, ...] | None:
+        return self.encode_all([text])[0]
 
 
 def pieces(text: str, size: int = PIECE) -> Iterator[str]:
@@ -127,56 +199,21 @@ def pieces(text: str, size: int = PIECE) -> Iterator[str]:
     yield text[start:]
 
 
-def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    """All pairs of tokens (numbered by ``a`` and ``b``) of one text that share a byte, with their ends.
-
-    Both frames hold ``text``, ``start`` and ``end`` of their tokens in order.
-    Of two overlapping tokens one starts inside the other, so it finds its partner.
-    """
-    a = a.rename(columns={"end": "end_a"}).assign(start_a=a["start"])
-    b = b.rename(columns={"end": "end_b"})
-    columns = ["a", "b", "end_a", "end_b"]
-    from_a = pd.merge_asof(a, b, on="start", by="text")
-    from_b = pd.merge_asof(b, a, on="start", by="text")
-    later = from_b["start"] != from_b["start_a"]  # those that start together were found from side A
-    return pd.concat([from_a[columns], from_b.loc[later, columns]])
-
-
 def align_block(texts: Sequence[bytes], words: Words) -> list[tuple[np.ndarray, ...]]:
     """For each text the token ids of both sides and the number of tokens of each side in every group."""
-    parts: list[list[tuple[np.ndarray, ...]]] = [[] for _ in texts]
-    wrong, batch, held = set(), [], 0
+    parts: list[list[tuple[np.ndarray, ...] | None]] = [[] for _ in texts]
+    batch, held = [], 0
 
     def flush() -> None:
-        ids, frames = [], []
-        for side, name in enumerate("ab"):
-            flat = np.concatenate([piece[1 + side] for piece in batch])
-            length = words.sizes[side][flat]
-            end = length.cumsum()
-            text = np.repeat(np.arange(len(batch)), [len(piece[1 + side]) for piece in batch])
-            ids.append(flat)
-            frames.append(pd.DataFrame({"text": text, "start": end - length, "end": end, name: np.arange(len(flat))}))
-        pairs = overlaps(*frames)
-        together = pairs[pairs["end_a"] == pairs["end_b"]].sort_values("a")
-        last_a, last_b = together["a"].to_numpy(), together["b"].to_numpy()
-        size_a, size_b = (np.diff(last, prepend=-1).astype(np.int32) for last in (last_a, last_b))
-        a = b = g = 0
-        for number, of_a, of_b in batch:
-            a, b = a + len(of_a), b + len(of_b)
-            next_g = int(np.searchsorted(last_a, a))
-            parts[number].append((of_a, of_b, size_a[g:next_g], size_b[g:next_g]))
-            g = next_g
+        for (number, _), aligned in zip(batch, words.encode_all([piece for _, piece in batch])):
+            parts[number].append(aligned)
 
     for number, raw in enumerate(texts):
         text = raw.decode("utf-8", "replace")
         if not raw or text.encode() != raw:
             continue
         for piece in pieces(text):
-            tokens = words.encode(piece)
-            if tokens is None:
-                wrong.add(number)
-                break
-            batch.append((number, *tokens))
+            batch.append((number, piece))
             held += len(piece)
             if held >= BLOCK:
                 flush()
@@ -184,9 +221,7 @@ def align_block(texts: Sequence[bytes], words: Words) -> list[tuple[np.ndarray,
     if batch:
         flush()
     none = (np.zeros(0, np.int32),) * 4
-    return [
-        tuple(map(np.concatenate, zip(*found))) if found and number not in wrong else none for number, found in enumerate(parts)
-    ]
+    return [none if not found or None in found else found[0] if len(found) == 1 else tuple(map(np.concatenate, zip(*found))) for found in parts]
 
 
 def align_tokens(docs: DataFrame, tokenizer_json: bytes, model: bytes, keys: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -319,14 +354,16 @@ class WrittenGroups:
 
 @contextmanager
 def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Jobs inside exchange at most ``rows`` rows at a time with Python: aligned rows are long."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(rows))
+    """Jobs inside read at most ``rows`` rows at a time from files and exchange as many with Python: aligned rows are long."""
+    settings = ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize")
+    before = [spark.conf.get(setting) for setting in settings]
+    for setting in settings:
+        spark.conf.set(setting, str(rows))
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        for setting, value in zip(settings, before):
+            spark.conf.set(setting, value)
 
 
 def document_token_alignment(

@@ -102,3 +102,20 @@ def test_pieces_and_words_are_encoded_like_the_whole_text(sides):
     for n, side in enumerate(sides):
         cut = [i for piece in alignment.pieces(text, 30) for i in side(piece)]
         assert cut == list(side(text)) == words.encode(text)[n].tolist()
+
+
+def test_a_remembered_word_is_encoded_once_on_both_sides(sides):
+    encoded = []
+
+    class Noted:
+        def __init__(self, side):
+            self.side, self.bytes = side, side.bytes
+
+        def encode(self, words):
+            encoded.append(sorted(words))
+            return self.side.encode(words)
+
+    words = alignment.Words(*map(Noted, sides))
+    first, again = words.encode_all(["one two one", "two  spaces"]), words.encode("one two one")
+    assert encoded == [["one", "two", "two  spaces"]] * 2
+    assert [x.tolist() for x in first[0]] == [x.tolist() for x in again]
