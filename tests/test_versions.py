@@ -89,3 +89,13 @@ def test_rows_of_the_table_itself_can_be_written_back(spark):
     files.upsert(files.read().filter("id < 3").withColumn("v", F.lit("x")))
     files.replace_all(files.read().filter("id < 5"))
     assert content(files.read()) == [(0, "x"), (1, "x"), (2, "x"), (3, "a3"), (4, "a4")]
+
+
+@pytest.mark.parametrize("buckets", [4, 16])
+def test_replacing_all_keeps_the_latest_row_of_each_key(spark, buckets):
+    files = table(spark, buckets)
+    repeated = rows(spark, range(100), "a").union(rows(spark, range(50, 150), "b")).union(rows(spark, [7], "c"))
+    no_key = spark.createDataFrame([(None, "z")], "id int, v string")
+    files.replace_all(repeated.union(no_key), latest="v")
+    assert content(files.read()) == sorted([(i, f"{'b' if i >= 50 else 'c' if i == 7 else 'a'}{i}") for i in range(150)])
+    assert sum(files.current().rows) == 150 and len(stored(files)) == buckets
