@@ -241,7 +241,8 @@ def gold_partitioned_by_month(spark: SparkSession, folder: str) -> DataFrame:
     result = stored_run(spark, folder, "gold-month")
     path = f"{result.warehouse.root}/gold/movimento_flat_by_month"
     gold = result.gold().withColumn("mes", F.date_format(F.col("data_movimento").cast("date"), "yyyy-MM"))
-    gold.hint("rebalance", F.col("mes")).write.mode("overwrite").partitionBy("mes").parquet(path)
+    # The report is stored by month, so a task reads few months and needs no rows of other tasks.
+    gold.write.mode("overwrite").partitionBy("mes").parquet(path)
     schema = result.gold().schema.add("mes", "string")
     stored = spark.read.schema(schema).parquet(path)
     return stored.groupBy("mes").agg(
