@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.keyed import merge_upsert
-from strata.plans import versions
+from strata.plans import monthly, versions
 from strata.session import new_run_folder
 
 
@@ -99,3 +99,10 @@ def test_replacing_all_keeps_the_latest_row_of_each_key(spark, buckets):
     files.replace_all(repeated.union(no_key), latest="v")
     assert content(files.read()) == sorted([(i, f"{'b' if i >= 50 else 'c' if i == 7 else 'a'}{i}") for i in range(150)])
     assert sum(files.current().rows) == 150 and len(stored(files)) == buckets
+
+
+def test_months_are_written_without_moving_rows_between_tasks(spark):
+    days = spark.range(0, 30, 1, 3).select(F.expr("timestamp_ntz'2024-01-01' + make_dt_interval(cast(id as int))").alias("dia"))
+    report = monthly.MonthlyFiles(spark, new_run_folder(spark, "months") + "/t", days.schema, "dia")
+    report.replace(days)
+    assert len(stored(report)) == 3 and content(report.read().select("dia")) == content(days)
