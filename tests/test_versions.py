@@ -101,6 +101,18 @@ def test_replacing_all_keeps_the_latest_row_of_each_key(spark, buckets):
     assert sum(files.current().rows) == 150 and len(stored(files)) == buckets
 
 
+def test_a_batch_that_reaches_all_buckets_is_merged_without_being_appended_first(spark):
+    files = table(spark)
+    files.upsert(rows(spark, range(100), "a"))
+    files.upsert(rows(spark, range(5), "b"))
+    appended = {path for path in stored(files) if "/recent/" in path}
+    assert appended and len(files.current().recent) == 1
+    repeated = rows(spark, range(3, 60), "c").union(rows(spark, range(50, 120), "d"))
+    files.upsert(repeated, latest="v", size=repeated.count())
+    assert not files.current().recent and {path for path in stored(files) if "/recent/" in path} == appended
+    assert dict(content(files.read())) == {i: f"{'b' if i < 3 else 'c' if i < 50 else 'd'}{i}" for i in range(120)}
+
+
 def test_months_are_written_without_moving_rows_between_tasks(spark):
     days = spark.range(0, 30, 1, 3).select(F.expr("timestamp_ntz'2024-01-01' + make_dt_interval(cast(id as int))").alias("dia"))
     report = monthly.MonthlyFiles(spark, new_run_folder(spark, "months") + "/t", days.schema, "dia")
