@@ -35,3 +35,10 @@ def test_redeliveries_are_counted_without_a_distinct_pass(spark, small):
 
     plan = audits.exact_redeliveries(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert "count(1)" in plan and "count(distinct" not in plan and "Expand" not in plan
+
+
+def test_corrections_are_found_without_a_distinct_pass(spark, small):
+    from strata.plans import audits
+
+    plan = audits.transaction_corrections_audit(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "count(distinct" not in plan and "Expand" not in plan
